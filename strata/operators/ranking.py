@@ -16,15 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.relational import join_null_safe
 from strata.session import ensure_checkpoint_dir
 
 _ROW_MASK = (1 << 33) - 1
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 def group_positions(df: DataFrame, by: Sequence[str], order: Sequence[str],
                     name: str = "_pos", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row inside its ``by`` group.
@@ -45,12 +42,8 @@ def group_positions(df: DataFrame, by: Sequence[str], order: Sequence[str],
     blocks = tagged.groupBy("_pid", *by).agg(F.count("*").alias("_cnt"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    cond = [tagged["_pid"] == blocks["_pid"]] + _null_safe_on(tagged, blocks, by)
-    joined = tagged.join(blocks, cond, "inner")
-    return joined.select(
-        *[tagged[c] for c in df.columns],
-        (blocks["_offset"] + tagged["_row"] - blocks["_first"]).alias(name),
-    )
+    joined = join_null_safe(tagged, blocks.select("_pid", *by, "_offset", "_first"), ["_pid", *by])
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_row") - F.col("_first")).alias(name))
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
@@ -68,13 +61,11 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
     for p in probs.values():
         pos = (F.col("n") - 1) * F.lit(float(p))
         needed += [F.floor(pos), F.ceil(pos)]
-    need = counts.select(*by, F.explode(F.array(*needed)).cast("long").alias("_pos")).distinct()
+    need = counts.select(*by, F.explode(F.array(*[x.cast("long") for x in needed])).alias("_pos")).distinct()
     ranked = group_positions(vals, by, ["_v"])
-    cond = [ranked["_pos"] == need["_pos"]] + _null_safe_on(ranked, need, by)
-    picked = ranked.join(need, cond, "left_semi")
+    picked = join_null_safe(ranked, need, [*by, "_pos"], "left_semi")
     values = picked.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_v"))).alias("_at"))
-    out = counts.join(values, _null_safe_on(counts, values, by), "inner").select(
-        *[counts[c] for c in by], counts["n"], values["_at"])
+    out = join_null_safe(counts, values, by, "inner")
     for name, p in probs.items():
         pos = (F.col("n") - 1) * F.lit(float(p))
         lo = F.element_at("_at", F.floor(pos).cast("long"))

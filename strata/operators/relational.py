@@ -19,6 +19,29 @@ def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                   how: str = "inner") -> DataFrame:
+    """Join on keys where NULL matches NULL; with no keys, attach a one-row ``right``.
+
+    The right side's keys are renamed before the join, so both sides may come
+    from the same lineage.  For outer joins the key columns are coalesced.
+    """
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(F.broadcast(right))
+    tmp = [f"_rk{i}" for i in range(len(keys))]
+    renamed = right.select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)],
+                           *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(keys, tmp)]
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return joined
+    if how in ("inner", "left", "left_outer"):
+        return joined.drop(*tmp)
+    rest = [c for c in joined.columns if c not in keys and c not in tmp]
+    return joined.select(*[F.coalesce(F.col(k), F.col(t)).alias(k) for k, t in zip(keys, tmp)], *rest)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows once (NULLs compare equal)."""
     return df.distinct()

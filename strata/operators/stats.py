@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import exact_quantiles
-from strata.operators.relational import with_scalar
+from strata.operators.relational import join_null_safe, with_scalar
 
 
 def unpivot_numeric(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
@@ -40,9 +40,8 @@ def describe(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataF
         F.max("value").alias("max"),
     )
     quart = exact_quantiles(long, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
-    cond = [moments[k].eqNullSafe(quart[k]) for k in keys]
-    out = moments.join(quart, cond, "left").select(
-        *[moments[k] for k in keys], "count", "mean",
+    out = join_null_safe(moments, quart, keys, "left").select(
+        *keys, "count", "mean",
         F.when(F.col("count") > 1, F.col("sd")).alias("sd"),
         "min", "q1", "median", "q3", "max")
     return out
@@ -61,16 +60,14 @@ def iqr_outliers(df: DataFrame, by: Sequence[str], value: str,
     """Fences per group plus the count and share of values strictly outside."""
     by = list(by)
     fences = iqr_fences(df, by, value)
-    cond = [df[c].eqNullSafe(fences[c]) for c in by]
-    flagged = df.join(F.broadcast(fences) if not by else fences, cond, "inner").select(
-        *[fences[c] for c in by], df[value].alias("_v"), fences["lower_fence"], fences["upper_fence"])
+    flagged = join_null_safe(df.select(*by, F.col(value).alias("_v")),
+                             fences.select(*by, "lower_fence", "upper_fence"), by)
     counts = flagged.groupBy(*by).agg(
         F.count("*").alias(count_name),
         F.count_if((F.col("_v") < F.col("lower_fence")) | (F.col("_v") > F.col("upper_fence")))
         .alias("n_outliers"))
-    out = fences.join(counts, [fences[c].eqNullSafe(counts[c]) for c in by], "inner").select(
-        *[fences[c] for c in by], "q1", "q3", "iqr", "lower_fence", "upper_fence",
-        "n_outliers", count_name)
+    out = join_null_safe(fences, counts, by).select(
+        *by, "q1", "q3", "iqr", "lower_fence", "upper_fence", "n_outliers", count_name)
     return out.withColumn("outlier_pct", 100.0 * F.col("n_outliers") / F.col(count_name))
 
 
@@ -80,11 +77,11 @@ def zscore_outliers(df: DataFrame, by: Sequence[str], value: str, z: float = 3.0
     moments = df.groupBy(*by).agg(F.count("*").alias("n_txns"), F.avg(value).alias("mean_amount"),
                                   F.stddev_samp(value).alias("sd_amount"))
     moments = moments.withColumn("sd_amount", F.when(F.col("n_txns") > 1, F.col("sd_amount")))
-    joined = df.join(moments, [df[c].eqNullSafe(moments[c]) for c in by], "inner")
-    dev = F.try_divide(F.abs(df[value] - moments["mean_amount"]), moments["sd_amount"])
-    counts = joined.groupBy(*[moments[c] for c in by]).agg(F.count_if(dev > z).alias("n_outliers"))
-    return moments.join(counts, [moments[c].eqNullSafe(counts[c]) for c in by], "left").select(
-        *[moments[c] for c in by], "n_txns", "mean_amount", "sd_amount",
+    joined = join_null_safe(df.select(*by, F.col(value).alias("_v")), moments, by)
+    dev = F.try_divide(F.abs(F.col("_v") - F.col("mean_amount")), F.col("sd_amount"))
+    counts = joined.groupBy(*by).agg(F.count_if(dev > z).alias("n_outliers"))
+    return join_null_safe(moments, counts, by, "left").select(
+        *by, "n_txns", "mean_amount", "sd_amount",
         F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"))
 
 
@@ -109,15 +106,12 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles, fences and whisker ends (extreme values inside the fences)."""
     by = list(by)
     fences = iqr_fences(df, by, value)
-    joined = df.join(fences, [df[c].eqNullSafe(fences[c]) for c in by], "inner") if by \
-        else df.crossJoin(F.broadcast(fences))
+    joined = join_null_safe(df.select(*by, value), fences.select(*by, "lower_fence", "upper_fence"), by)
     inside = (F.col(value) >= F.col("lower_fence")) & (F.col(value) <= F.col("upper_fence"))
-    whiskers = joined.groupBy(*[fences[c] for c in by]).agg(
+    whiskers = joined.groupBy(*by).agg(
         F.min(F.when(inside, F.col(value))).alias("whisker_low"),
         F.max(F.when(inside, F.col(value))).alias("whisker_high"))
-    if not by:
-        return fences.crossJoin(whiskers)
-    return fences.join(whiskers, by, "left")
+    return join_null_safe(fences, whiskers, by, "left")
 
 
 def kde(df: DataFrame, value: str, points: int = 100) -> DataFrame:
