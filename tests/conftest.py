@@ -77,10 +77,10 @@ def duck_rows(folder: str, sql: str, tables=TABLES):
 
 
 def assert_same(df, folder: str, sql: str, cols=None):
-    """Spark rows equal DuckDB rows as multisets, on the listed or all columns."""
-    cols = cols or df.columns
-    got = sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=_key)
+    """Spark rows equal DuckDB rows as multisets, on the listed columns or those the SQL returns."""
     dcols, rows = duck_rows(folder, sql)
+    cols = cols or dcols
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=_key)
     idx = [dcols.index(c) for c in cols]
     want = sorted((tuple(_norm(r[i]) for i in idx) for r in rows), key=_key)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
