@@ -1,0 +1,74 @@
+"""IDX image and label files (big-endian headers, fixed-size records) as a table.
+
+The headers (16 bytes for images, 8 for labels) are read once on the driver;
+the records are then read in parallel, each task seeking to its own record
+range in both files, so no file ever passes through a single task whole.
+Images and labels pair by record index.
+"""
+
+from __future__ import annotations
+
+import struct
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+IMAGE_MAGIC = 0x00000803
+LABEL_MAGIC = 0x00000801
+SCHEMA = "image_id long, label int, height int, width int, pixels array<int>"
+
+
+def _open(path: str):
+    filesystem, inner = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    return filesystem.open_input_file(inner)
+
+
+def read_headers(images_path: str, labels_path: str) -> tuple[int, int, int]:
+    """(records, height, width), checking magic numbers and that the counts agree."""
+    with _open(images_path) as f:
+        magic, n, rows, cols = struct.unpack(">IIII", f.read(16))
+    if magic != IMAGE_MAGIC:
+        raise ValueError(f"{images_path}: not an IDX image file (magic {magic:#x})")
+    with _open(labels_path) as f:
+        magic_l, n_l = struct.unpack(">II", f.read(8))
+    if magic_l != LABEL_MAGIC:
+        raise ValueError(f"{labels_path}: not an IDX label file (magic {magic_l:#x})")
+    if n != n_l:
+        raise ValueError(f"{n} images but {n_l} labels")
+    return n, rows, cols
+
+
+def idx_to_table(spark: SparkSession, images_path: str, labels_path: str,
+                 records_per_task: int = 10_000) -> DataFrame:
+    """One row per image: image_id (record index), label, height, width, pixel values."""
+    n, rows, cols = read_headers(images_path, labels_path)
+    size = rows * cols
+    starts = spark.range(0, n, records_per_task).withColumnRenamed("id", "start")
+    starts = starts.repartition(max(1, -(-n // records_per_task)))
+
+    def read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with _open(images_path) as img, _open(labels_path) as lab:
+            for batch in batches:
+                for start in batch["start"]:
+                    count = min(records_per_task, n - int(start))
+                    img.seek(16 + int(start) * size)
+                    pixels = img.read(count * size)
+                    lab.seek(8 + int(start))
+                    labels = lab.read(count)
+                    yield pd.DataFrame({
+                        "image_id": range(int(start), int(start) + count),
+                        "label": list(labels),
+                        "height": rows, "width": cols,
+                        "pixels": [list(pixels[i * size:(i + 1) * size]) for i in range(count)],
+                    })
+
+    return starts.mapInPandas(read_ranges, SCHEMA)
+
+
+def binarize_pixels(col: str | Column, threshold: int = 127) -> Column:
+    """1 where a pixel is above the threshold, else 0."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.transform(c, lambda p: F.when(p > threshold, 1).otherwise(0))
