@@ -9,18 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Never occurs in data: lets the parser tell an unquoted empty field (NULL) from "".
+_NULL_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
              schema: str | None = None, multiline: bool = True) -> DataFrame:
-    """Delimited text; a declared schema when given, otherwise inferred."""
+    """Delimited text; a declared schema when given, otherwise inferred.
+
+    An unquoted empty field is NULL and a quoted empty field ("") is empty
+    text, matching what :func:`write_csv` produces.
+    """
     reader = spark.read.option("sep", sep).option("header", header).option("multiLine", multiline) \
-        .option("escape", '"')
+        .option("escape", '"').option("nullValue", _NULL_MARK).option("emptyValue", "")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Header row, every field quoted when needed; multi-line text stays one record."""
-    df.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+    """Header row, fields quoted when needed; multi-line and padded text kept exactly.
+
+    NULL is written as an empty field and empty text as a quoted empty string,
+    so the two stay distinct when read back.
+    """
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
