@@ -160,3 +160,64 @@ def cube_counts(df: DataFrame, cols: Sequence[str], count_name: str = "n") -> Da
     """Row counts for every grouping set of ``cols``, with ``grouping_id``."""
     return df.cube(*cols).agg(F.grouping_id().cast("int").alias("grouping_id"),
                               F.count("*").alias(count_name))
+
+
+def listagg(df: DataFrame, by: Sequence[str], col: str, sep: str = ",", order: Sequence[str] | None = None,
+            limit: int | None = None, name: str = "listagg") -> DataFrame:
+    """Per group, the values of ``col`` joined by ``sep`` in ``order`` (default: the values), first ``limit``.
+
+    The collected list holds one group, so it must fit one task; ``limit``
+    bounds the output, not the collection.
+    """
+    order = list(order or [col])
+    items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(col).alias("_v"))))
+    values = F.transform(items, lambda x: x["_v"].cast("string"))
+    if limit:
+        values = F.slice(values, 1, limit)
+    return df.groupBy(*by).agg(F.array_join(values, sep).alias(name))
+
+
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Frequency and share of all rows for each value (NULL is a value)."""
+    per = df.groupBy(col).agg(F.count("*").alias("n"))
+    total = df.agg(F.count("*").alias("_all"))
+    return with_scalar(per, total).select(col, "n", (F.col("n") / F.col("_all")).alias("share"))
+
+
+def drop_nulls(df: DataFrame, how: str = "any", thresh: int | None = None,
+               subset: Sequence[str] | None = None) -> DataFrame:
+    """Rows with any NULL, fewer than ``thresh`` non-NULLs, or a NULL in ``subset`` removed."""
+    return df.na.drop(how=how, thresh=thresh, subset=list(subset) if subset else None)
+
+
+def fill_nulls(df: DataFrame, value, subset: Sequence[str] | None = None) -> DataFrame:
+    return df.na.fill(value, subset=list(subset) if subset else None)
+
+
+def denormalize(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], drop_keys: bool = True) -> DataFrame:
+    """Fold a fact table with dimensions: (dim, key, how) joined in order on ``key``.
+
+    A dimension column whose name clashes with an existing column is prefixed
+    with the key name; join keys are dropped afterwards when ``drop_keys``.
+    """
+    out = fact
+    for dim, key, how in dims:
+        renamed = dim.select(*[F.col(c).alias(c if c == key or c not in out.columns else f"{key}_{c}")
+                               for c in dim.columns])
+        out = out.join(renamed, key, how)
+        if drop_keys:
+            out = out.drop(key)
+    return out
+
+
+def from_rows(spark, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A literal table from rows and a DDL schema."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def promote_header(df: DataFrame, order_col: str) -> DataFrame:
+    """Use the first row (smallest ``order_col``) of an all-text grid as column names."""
+    first = df.orderBy(order_col).limit(1).collect()[0]
+    names = [str(first[c]) if c != order_col else c for c in df.columns]
+    body = df.filter(F.col(order_col) != first[order_col])
+    return body.toDF(*names).drop(order_col)
