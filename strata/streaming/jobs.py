@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.plans.customers import current_customers, unwrap_cdc
 from strata.session import work_path
 from strata.sources.tables import read_table
-from strata.streaming.sinks import drain, path_exists, read_sink, run_to_sink, stream_table
+from strata.streaming.sinks import batch_writer, drain, path_exists, read_sink, run_to_sink, stream_table
 
 RATING_COLUMNS = ["rating_id", "user_id", "stars", "rating_time", "channel", "message"]
 
@@ -110,3 +110,53 @@ def low_rating_alerts(spark: SparkSession, folder: str, max_stars: int = 2, root
     drain(run_to_sink(stream_table(spark, folder, "ratings"), routed_sink, ckpt, transform=route,
                       dedup_key="rating_id"))
     return read_sink(spark, routed_sink).drop("ingest_batch")
+
+
+def _rating_events(spark: SparkSession, folder: str, watermark: str) -> DataFrame:
+    """Ratings as a stream with event time as TIMESTAMP (UTC), repeats dropped within the watermark."""
+    stream = stream_table(spark, folder, "ratings").withColumn("_event", F.col("rating_time").cast("timestamp"))
+    return stream.withWatermark("_event", watermark).dropDuplicatesWithinWatermark(["rating_id"])
+
+
+def latest_rows(sink: DataFrame, keys: list[str]) -> DataFrame:
+    """For an update-mode sink, each key's row from the newest batch that wrote it."""
+    others = [c for c in sink.columns if c not in keys and c != "ingest_batch"]
+    best = sink.groupBy(*keys).agg(F.max(F.struct("ingest_batch", *others)).alias("_b"))
+    return best.select(*keys, *[F.col("_b").getField(c).alias(c) for c in others])
+
+
+def windowed_counts_stream(spark: SparkSession, folder: str, size: int = 60, watermark: str = "30 days",
+                           root: str | None = None) -> DataFrame:
+    """Live bucket counts per channel: tumbling event-time windows in update mode.
+
+    Each micro-batch writes the buckets it changed; reading keeps each
+    bucket's newest count.  Rows later than the watermark would be dropped,
+    so the watermark is set wider than the lateness the feed shows.
+    """
+    root = root or work_path(spark, "ratings_windowed_counts_stream")
+    sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "_checkpoint")
+    events = _rating_events(spark, folder, watermark)
+    counts = events.groupBy(F.window("_event", f"{size} minutes").alias("w"), "channel").agg(
+        F.count("*").alias("n_ratings")).select(
+        F.col("w.start").cast("timestamp_ntz").alias("bucket_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("bucket_end"), "channel", "n_ratings")
+    query = (counts.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+             .foreachBatch(batch_writer(sink)).trigger(availableNow=True).start())
+    drain(query)
+    return latest_rows(read_sink(spark, sink), ["bucket_start", "bucket_end", "channel"])
+
+
+def top_raters_stream(spark: SparkSession, folder: str, k: int = 5, watermark: str = "30 days",
+                      root: str | None = None) -> DataFrame:
+    """Running leaderboard: per-user counts kept as streaming state, the top k read from the sink."""
+    from strata.operators.relational import top_k
+
+    root = root or work_path(spark, "ratings_top_raters_stream")
+    sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "_checkpoint")
+    events = _rating_events(spark, folder, watermark).filter(F.col("user_id").isNotNull())
+    counts = events.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
+    query = (counts.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+             .foreachBatch(batch_writer(sink)).trigger(availableNow=True).start())
+    drain(query)
+    board = latest_rows(read_sink(spark, sink), ["user_id"])
+    return top_k(board, [F.desc("n_ratings"), F.asc("user_id")], k).select("rank", "user_id", "n_ratings")
