@@ -107,3 +107,18 @@ def parse_timestamp(text: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Col
 def date_key(d: str | Column) -> Column:
     """yyyyMMdd as an integer."""
     return F.date_format(_c(d), "yyyyMMdd").cast("int")
+
+
+def date_spine(spark, start: str, end: str, name: str = "date_day"):
+    """Every day from start to end inclusive; an error when end is before start."""
+    if end < start:
+        raise ValueError(f"end {end} is before start {start}")
+    return spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                                 .alias(name))
+
+
+def recent_partitions(spark, as_of: str, days: int = 30):
+    """Distinct (year, month) of the last ``days`` days up to as_of, for partition pruning."""
+    start = F.date_sub(F.lit(as_of).cast("date"), days - 1)
+    spine = spark.range(1).select(F.explode(F.sequence(start, F.lit(as_of).cast("date"))).alias("d"))
+    return spine.select(F.year("d").alias("year"), F.month("d").alias("month")).distinct()

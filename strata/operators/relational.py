@@ -221,3 +221,34 @@ def promote_header(df: DataFrame, order_col: str) -> DataFrame:
     names = [str(first[c]) if c != order_col else c for c in df.columns]
     body = df.filter(F.col(order_col) != first[order_col])
     return body.toDF(*names).drop(order_col)
+
+
+def enforce_types(df: DataFrame, json_col: str, spec: dict[str, str], list_key: str | None = None) -> DataFrame:
+    """Parse a JSON text column keeping only the listed keys, each cast to its type.
+
+    Missing keys are NULL; when ``list_key`` names an array key, rows whose
+    list is empty or missing are dropped.
+    """
+    nested = {k for k, t in spec.items() if t.lower().startswith(("array", "struct", "map"))}
+    schema = ", ".join(f"`{k}` {t if k in nested else 'string'}" for k, t in spec.items())
+    parsed = df.withColumn("_doc", F.from_json(F.col(json_col), schema))
+    out = parsed.select(*[c for c in df.columns if c != json_col],
+                        *[(F.col("_doc").getField(k) if k in nested else F.col("_doc").getField(k).try_cast(t))
+                          .alias(k) for k, t in spec.items()])
+    if list_key:
+        out = out.filter(F.coalesce(F.size(list_key), F.lit(0)) > 0)
+    return out
+
+
+def any_value(col: str) -> Column:
+    """A representative value of the group: the smallest, so results repeat run to run."""
+    return F.min(col)
+
+
+def bool_or(col: str) -> Column:
+    return F.bool_or(F.col(col))
+
+
+def poll_incrementing(df: DataFrame, col: str, last) -> DataFrame:
+    """Rows whose incrementing column is larger than the last value seen."""
+    return df.filter(F.col(col) > F.lit(last))

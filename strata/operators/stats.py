@@ -282,3 +282,10 @@ def profile(df: DataFrame, sample_size: int = 5) -> DataFrame:
         F.coalesce("n_repeated", F.lit(0)).cast("long").alias("n_repeated"),
         "data_type", "sample_values")
     return out
+
+
+def assemble(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
+    """A feature vector column from numeric columns (rows with NULLs skipped)."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="skip").transform(df)

@@ -338,3 +338,18 @@ SELECT topic_partition, CAST(file_seq AS BIGINT) AS file_seq, count(*) AS n_reco
 FROM r GROUP BY 1, 2
 """
 
+
+
+def annotate(df: DataFrame, fields: dict[str, str], record_time: str | None = "event_ts") -> DataFrame:
+    """Add static fields (e.g. the source system) and the record time under a fixed name."""
+    out = df
+    for name, value in fields.items():
+        out = out.withColumn(name, F.lit(value))
+    if record_time and record_time in df.columns:
+        out = out.withColumn("record_time", F.col(record_time))
+    return out
+
+
+def route_topic(df: DataFrame, regex: str, replacement: str, col: str = "source_topic") -> DataFrame:
+    """Rename topics by a regular expression, as a router between source and sink would."""
+    return df.withColumn(col, F.regexp_replace(F.col(col), regex, replacement))
