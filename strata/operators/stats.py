@@ -289,3 +289,23 @@ def assemble(df: DataFrame, cols: Sequence[str], output: str = "features") -> Da
     from pyspark.ml.feature import VectorAssembler
 
     return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="skip").transform(df)
+
+
+def flag_rate(df: DataFrame, by: Sequence[str] | str, flag: str, amount: str | None = None) -> DataFrame:
+    """Flagged rows per group: count, share of rows x100 and, with ``amount``, share of money x100.
+
+    Groups without a flagged row give 0, not NULL.
+    """
+    from strata.functions.numeric import exact_sum
+
+    by = [by] if isinstance(by, str) else list(by)
+    flagged = F.col(flag) == 1
+    aggs = [F.count("*").alias("n_rows"), F.count_if(flagged).alias("n_flagged")]
+    if amount:
+        aggs += [exact_sum(F.when(flagged, F.col(amount))).alias("_fa"), exact_sum(amount).alias("_a")]
+    out = df.groupBy(*by).agg(*aggs).withColumn(
+        "flag_rate_pct", F.coalesce(F.try_divide(100.0 * F.col("n_flagged"), F.col("n_rows")), F.lit(0.0)))
+    if amount:
+        out = out.withColumn("flagged_amount_pct", F.coalesce(
+            F.try_divide(100.0 * F.coalesce("_fa", F.lit(0.0)), F.col("_a")), F.lit(0.0))).drop("_fa", "_a")
+    return out

@@ -14,6 +14,7 @@ import pytest
 from strata.session import get_session
 
 TABLES = ["payments", "taxi_trips", "dealer_sales", "employee_staging", "customer_cdc", "ratings",
+          "orders", "customer", "nation", "region", "lineitem",
           "businesses", "business_txns", "news_posts", "lineage_nodes"]
 
 
@@ -42,9 +43,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return 0.0 if abs(v) < 1e-9 else float(f"{v:.10g}")
+        return 0.0 if abs(v) < 1e-9 else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.10g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -61,7 +62,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.8g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duck_rows(folder: str, sql: str, tables=TABLES):
@@ -85,4 +94,4 @@ def assert_same(df, folder: str, sql: str, cols=None):
     want = sorted((tuple(_norm(r[i]) for i in idx) for r in rows), key=_key)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
     for g, w in zip(got, want):
-        assert g == w, f"Spark {g} != DuckDB {w}"
+        assert _close(g, w), f"Spark {g} != DuckDB {w}"
