@@ -160,3 +160,24 @@ def top_raters_stream(spark: SparkSession, folder: str, k: int = 5, watermark: s
     drain(query)
     board = latest_rows(read_sink(spark, sink), ["user_id"])
     return top_k(board, [F.desc("n_ratings"), F.asc("user_id")], k).select("rank", "user_id", "n_ratings")
+
+
+def archive_stream(spark: SparkSession, folder: str, per_file: int = 100, fmt: str = "json",
+                   root: str | None = None) -> DataFrame:
+    """Change events archived as JSON (or CSV) files per topic and partition, at most ``per_file`` per file.
+
+    A file sink with a checkpoint: restarts continue where they stopped and
+    files of a finished batch are never written twice.
+    """
+    root = root or work_path(spark, "customer_change_archive_stream")
+    out, ckpt = os.path.join(root, "files"), os.path.join(root, "_checkpoint")
+    events = stream_table(spark, folder, "customer_cdc").select(
+        "lsn", "topic", "topic_partition", "op", "ts_ms", F.to_json("before").alias("before"),
+        F.to_json("after").alias("after"))
+    query = (events.writeStream.format(fmt).option("checkpointLocation", ckpt).option("path", out)
+             .option("maxRecordsPerFile", per_file).partitionBy("topic", "topic_partition")
+             .trigger(availableNow=True).start())
+    drain(query)
+    return spark.read.format(fmt).schema(
+        "lsn bigint, op string, ts_ms bigint, before string, after string, topic string, topic_partition int"
+    ).load(out)

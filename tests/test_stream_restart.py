@@ -29,3 +29,17 @@ def test_cdc_sink_resumes_without_loss_or_duplicates(spark, folder, tmp_path):
     assert final.groupBy("lsn").count().filter("count > 1").count() == 0
     assert final.select("ingest_batch").distinct().count() > 1
     assert 0 < n_first < final.count()
+
+
+def test_archive_stream_rolls_files(spark, folder, tmp_path):
+    import glob
+
+    root = str(tmp_path / "arch")
+    back = jobs.archive_stream(spark, folder, per_file=10, root=root)
+    src = read_table(spark, folder, "customer_cdc")
+    assert back.count() == src.count()
+    files = glob.glob(os.path.join(root, "files", "topic=*", "topic_partition=*", "*.json"))
+    assert files
+    for f in files:
+        with open(f) as fh:
+            assert sum(1 for _ in fh) <= 10
