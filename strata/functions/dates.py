@@ -15,6 +15,38 @@ from pyspark.sql import functions as F
 _EPOCH_SUNDAY = "1970-01-04"
 
 
+def _epoch_date() -> Column:
+    return F.lit("1970-01-01").cast("date")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock time, from its calendar fields.
+
+    Field extraction and date differences involve no time zone, unlike casts
+    between timestamp types or timestamp arithmetic, which pass through the
+    session zone (and so shift at daylight-saving gaps).
+    """
+    t = ts.cast("timestamp_ntz")
+    whole = (F.datediff(F.to_date(t), _epoch_date()).cast("long") * 86400
+             + F.hour(t) * 3600 + F.minute(t) * 60)
+    return whole * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def from_epoch_micros(us: Column) -> Column:
+    """A timestamp without zone from microseconds since 1970-01-01, built from calendar fields."""
+    days = F.floor(us / F.lit(86_400_000_000))
+    rest = us - days * F.lit(86_400_000_000)
+    d = F.date_add(_epoch_date(), days.cast("int"))
+    secs = (rest % 60_000_000).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.floor(rest / 3_600_000_000).cast("int"),
+                                F.floor((rest % 3_600_000_000) / 60_000_000).cast("int"), secs.cast("decimal(8,6)"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """end - start in seconds (fractional), computed on wall-clock values."""
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(1e6)
+
+
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -33,7 +65,7 @@ def step_to_time(step: Column, origin: str, jitter_key: Sequence[Column] | None
     if jitter_key:
         jitter = F.pmod(F.xxhash64(*jitter_key), F.lit(max_jitter_seconds + 1))
     seconds = hour.cast("long") * 3600 + jitter
-    event_ts = F.timestamp_add("SECOND", seconds, event_date.cast("timestamp_ntz"))
+    event_ts = from_epoch_micros(epoch_micros(event_date.cast("timestamp_ntz")) + seconds * 1_000_000)
     return {"hour_of_day": hour, "day_offset": day_offset, "event_date": event_date, "event_ts": event_ts}
 
 
@@ -49,10 +81,27 @@ def last_day_of(d: str | Column, part: str = "month") -> Column:
     return F.date_sub(F.add_months(start, months), 1)
 
 
+_UNIT_MICROS = {"week": 7 * 86_400_000_000, "day": 86_400_000_000, "hour": 3_600_000_000,
+                "minute": 60_000_000, "second": 1_000_000}
+_UNIT_MONTHS = {"year": 12, "quarter": 3, "month": 1}
+
+
 def dateadd(part: str, n: Column | int, ts: str | Column) -> Column:
-    """Add ``n`` units of ``part`` (year, quarter, month, week, day, hour, minute, second)."""
+    """Add ``n`` units of ``part`` (year, quarter, month, week, day, hour, minute, second).
+
+    Wall-clock arithmetic on calendar fields: months keep the time of day and
+    clamp to the month's last day; no time zone is involved.
+    """
     n = n if isinstance(n, Column) else F.lit(n)
-    return F.timestamp_add(part.upper(), n, _c(ts))
+    t = _c(ts).cast("timestamp_ntz")
+    part = part.lower()
+    if part in _UNIT_MICROS:
+        return from_epoch_micros(epoch_micros(t) + n.cast("long") * _UNIT_MICROS[part])
+    if part in _UNIT_MONTHS:
+        day_start = epoch_micros(F.to_date(t).cast("timestamp_ntz"))
+        moved = F.add_months(F.to_date(t), n * _UNIT_MONTHS[part])
+        return from_epoch_micros(epoch_micros(moved.cast("timestamp_ntz")) + (epoch_micros(t) - day_start))
+    raise ValueError(f"unknown date part {part!r}")
 
 
 def datediff(a: str | Column, b: str | Column, part: str) -> Column:
@@ -74,11 +123,11 @@ def datediff(a: str | Column, b: str | Column, part: str) -> Column:
     unit = {"hour": 3600, "minute": 60, "second": 1}
     if part in unit:
         size = unit[part]
-        ordinal = lambda x: F.floor(F.unix_micros(x.cast("timestamp")) / (size * 1_000_000))
+        ordinal = lambda x: F.floor(epoch_micros(x) / (size * 1_000_000))
         return (ordinal(b) - ordinal(a)).cast("long")
     if part in ("millisecond", "microsecond"):
         size = 1000 if part == "millisecond" else 1
-        ordinal = lambda x: F.floor(F.unix_micros(x.cast("timestamp")) / size)
+        ordinal = lambda x: F.floor(epoch_micros(x) / size)
         return (ordinal(b) - ordinal(a)).cast("long")
     raise ValueError(f"unknown date part {part!r}")
 
@@ -92,16 +141,25 @@ def timestamp_text(ts: str | Column) -> Column:
 
 
 def epoch_millis_to_ts(ms: str | Column) -> Column:
-    """Milliseconds since 1970-01-01 00:00:00 UTC as a timestamp without zone."""
-    return F.timestamp_millis(_c(ms)).cast("timestamp_ntz")
+    """Milliseconds since 1970-01-01 00:00:00 UTC as a timestamp without zone.
+
+    Built from calendar fields, so the session time zone plays no part.
+    """
+    return from_epoch_micros(_c(ms).cast("long") * 1000)
 
 
 def parse_timestamp(text: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Trimmed text read with one format; anything else gives NULL."""
     t = F.trim(_c(text))
-    pattern = "^" + fmt.replace("yyyy", r"\d{4}").replace("MM", r"\d{2}").replace("dd", r"\d{2}") \
-        .replace("HH", r"\d{2}").replace("mm", r"\d{2}").replace("ss", r"\d{2}") + "$"
-    return F.when(t.rlike(pattern), F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz"))
+    if fmt != "yyyy-MM-dd HH:mm:ss":
+        pattern = "^" + fmt.replace("yyyy", r"\d{4}").replace("MM", r"\d{2}").replace("dd", r"\d{2}") \
+            .replace("HH", r"\d{2}").replace("mm", r"\d{2}").replace("ss", r"\d{2}") + "$"
+        return F.when(t.rlike(pattern), F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz"))
+    # Built from its parts, so no time zone is involved and impossible dates give NULL.
+    parts = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    part = lambda i: F.regexp_extract(t, parts, i).cast("int")
+    return F.when(t.rlike(parts), F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
+                                                          part(6).cast("decimal(8,6)")))
 
 
 def date_key(d: str | Column) -> Column:

@@ -114,10 +114,20 @@ def low_rating_alerts(spark: SparkSession, folder: str, max_stars: int = 2, root
 
 def _rating_events(spark: SparkSession, folder: str, watermark: str) -> DataFrame:
     """Ratings as a stream with event time as TIMESTAMP (UTC), repeats dropped within the watermark."""
-    stream = stream_table(spark, folder, "ratings").withColumn("_event", F.col("rating_time").cast("timestamp"))
+    from strata.functions.dates import epoch_micros
+
+    stream = stream_table(spark, folder, "ratings").withColumn(
+        "_event", F.timestamp_micros(epoch_micros(F.col("rating_time"))))
     return stream.withWatermark("_event", watermark).dropDuplicatesWithinWatermark(["rating_id"])
 
 
+def _wall_clock(instant):
+    """A UTC instant back as a timestamp without zone, from its epoch value (no session time zone)."""
+    from strata.functions.dates import from_epoch_micros
+
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def latest_rows(sink: DataFrame, keys: list[str]) -> DataFrame:
     """For an update-mode sink, each key's row from the newest batch that wrote it."""
     others = [c for c in sink.columns if c not in keys and c != "ingest_batch"]
@@ -138,8 +148,8 @@ def windowed_counts_stream(spark: SparkSession, folder: str, size: int = 60, wat
     events = _rating_events(spark, folder, watermark)
     counts = events.groupBy(F.window("_event", f"{size} minutes").alias("w"), "channel").agg(
         F.count("*").alias("n_ratings")).select(
-        F.col("w.start").cast("timestamp_ntz").alias("bucket_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("bucket_end"), "channel", "n_ratings")
+        _wall_clock(F.col("w.start")).alias("bucket_start"),
+        _wall_clock(F.col("w.end")).alias("bucket_end"), "channel", "n_ratings")
     query = (counts.writeStream.outputMode("update").option("checkpointLocation", ckpt)
              .foreachBatch(batch_writer(sink)).trigger(availableNow=True).start())
     drain(query)
