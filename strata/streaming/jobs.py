@@ -191,3 +191,45 @@ def archive_stream(spark: SparkSession, folder: str, per_file: int = 100, fmt: s
     return spark.read.format(fmt).schema(
         "lsn bigint, op string, ts_ms bigint, before string, after string, topic string, topic_partition int"
     ).load(out)
+
+
+def changelog_table_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The current customer table kept up to date from the change stream.
+
+    State is one row per customer id: the highest-lsn event seen so far,
+    deletes included as tombstones, so a late event with a lower lsn can never
+    win.  Each micro-batch merges its newest event per id into the state and
+    writes the result as a new table version; the present customers are the
+    state rows that are not tombstones.
+    """
+    from strata.operators.relational import latest_per_key
+    from strata.plans.customers import IMAGE_FIELDS, change_events
+    from strata.sources.versioned import VersionedTable
+
+    root = root or work_path(spark, "customer_changelog_stream")
+    state = VersionedTable(spark, os.path.join(root, "state"))
+    ckpt = os.path.join(root, "_checkpoint")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        ev = change_events(batch).select("id", "lsn", "op", "after")
+        newest = latest_per_key(ev, "id", ["lsn"])
+        current = state.read()
+        merged = newest if current is None else latest_per_key(current.unionByName(newest), "id", ["lsn"])
+        state.write(merged)
+
+    query = (stream_table(spark, folder, "customer_cdc").writeStream.option("checkpointLocation", ckpt)
+             .foreachBatch(merge).trigger(availableNow=True).start())
+    drain(query)
+    final = state.read()
+    return final.filter(F.col("op") != "d").select(*[F.col("after").getField(c).alias(c) for c in IMAGE_FIELDS],
+                                                   "lsn")
+
+
+def encode_json(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Rows as messages: key (JSON of the key columns) and value (JSON of the whole row)."""
+    return df.select(F.to_json(F.struct(*key_cols)).alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
+
+
+def decode_json(messages: DataFrame, schema: str, value_col: str = "value") -> DataFrame:
+    """Typed columns back from JSON message values; unparsable values give NULL fields."""
+    return messages.select(F.from_json(F.col(value_col), schema).alias("_v")).select("_v.*")
