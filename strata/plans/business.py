@@ -111,8 +111,8 @@ def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONTACT_DIRECTORY_SQL = """
-WITH ev AS (SELECT DISTINCT lsn, op, after, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id
-            FROM customer_cdc WHERE after IS NOT NULL OR before IS NOT NULL),
+WITH ev AS (SELECT * FROM (SELECT DISTINCT lsn, op, after, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id
+            FROM customer_cdc) WHERE id IS NOT NULL),
 cur AS (SELECT after.email AS email FROM ev QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1
         AND op <> 'd'),
 u AS (SELECT DISTINCT email, origin FROM (

@@ -66,10 +66,14 @@ FROM customer_cdc WHERE after IS NOT NULL OR before IS NOT NULL
 
 
 def change_events(envelopes: DataFrame) -> DataFrame:
-    """Distinct envelopes keyed by customer id (after.id, or before.id for deletes)."""
+    """Distinct envelopes keyed by customer id (after.id, or before.id for deletes).
+
+    An envelope whose key image is missing cannot be attributed to a customer
+    and is left out.
+    """
     return (envelopes.distinct()
-            .filter(F.col("after").isNotNull() | F.col("before").isNotNull())
-            .withColumn("id", F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id"))))
+            .withColumn("id", F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id")))
+            .filter(F.col("id").isNotNull()))
 
 
 def current_customers(envelopes: DataFrame) -> DataFrame:
@@ -85,8 +89,9 @@ def changelog_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _EVENTS_SQL = """
-SELECT DISTINCT lsn, op, ts_ms, before, after, CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id
-FROM customer_cdc WHERE after IS NOT NULL OR before IS NOT NULL
+SELECT * FROM (SELECT DISTINCT lsn, op, ts_ms, before, after,
+                      CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id FROM customer_cdc)
+WHERE id IS NOT NULL
 """
 _CURRENT_SQL = f"""
 SELECT after.id AS id, after.first_name AS first_name, after.last_name AS last_name, after.email AS email,
