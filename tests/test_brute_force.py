@@ -132,3 +132,72 @@ def test_match_results(spark, folder):
     got = [(r.post_id, r.row_no, r.match_date, r.home_team, r.home_goals, r.away_goals, r.away_team)
            for r in posts.match_results(spark, folder).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+LAYERS = ["staging", "base", "intermediate", "marts"]
+PREFIX = [("stg_", "staging"), ("base_", "base"), ("int_", "intermediate"), ("fct_", "marts"), ("dim_", "marts")]
+
+
+def _layer(n):
+    if n["resource_type"] != "model":
+        return None
+    for p, layer in PREFIX:
+        if n["resource_name"].startswith(p):
+            return layer
+    dirs = [d for d in n["file_path"].split("/")[:-1] if d in LAYERS]
+    return dirs[-1] if dirs else "other"
+
+
+def test_classify_all_nodes(spark, folder):
+    want = {k: _layer(n) for k, n in _nodes(folder).items()}
+    got = {r.resource_id: r.layer for r in lineage.classify_nodes(spark, folder).collect()}
+    assert got == want
+
+
+def test_misplaced_models_and_tests(spark, folder):
+    nodes = _nodes(folder)
+    dir_of = lambda n: n["file_path"].rsplit("/", 1)[0]
+    want = set()
+    for k, n in nodes.items():
+        if n["resource_type"] == "model":
+            prefix = next((layer for p, layer in PREFIX if n["resource_name"].startswith(p)), None)
+            dirs = [d for d in n["file_path"].split("/")[:-1] if d in LAYERS]
+            folder_layer = dirs[-1] if dirs else None
+            if prefix == "staging":
+                srcs = [nodes[p]["source_name"] for p in set(n["depends_on"] or [])
+                        if p in nodes and nodes[p]["resource_type"] == "source"]
+                if srcs and not any(dir_of(n).endswith("/" + s) or dir_of(n) == s for s in srcs):
+                    want.add(k)
+            elif prefix and folder_layer and prefix != folder_layer:
+                want.add(k)
+        elif n["resource_type"] == "test" and n["depends_on"]:
+            m = nodes.get(n["depends_on"][-1])
+            if m and m["resource_type"] == "model" and dir_of(m) != dir_of(n):
+                want.add(k)
+        elif n["resource_type"] == "source" and n["source_name"] and not dir_of(n).endswith("/" + n["source_name"]):
+            want.add(k)
+    got = {r.resource_id for r in lineage.misplaced_resources(spark, folder).collect()}
+    assert got == want
+
+
+def test_comment_text(spark, folder):
+    from strata.functions.html import text_of
+    _, rows = duck_rows(folder, posts._LATEST_SQL.replace("SELECT *", "SELECT id, comments"))
+    want = sorted((c["id"], pid, text_of(c["content"])) for pid, cm in rows if cm and cm["comments"]
+                  for c in cm["comments"] if c["content"] is not None)
+    got = sorted((r.comment_id, r.post_id, r.text) for r in posts.comments_flat(spark, folder).collect())
+    assert got == want
+
+
+def test_landed_and_enriched_rows(spark, folder, tmp_path):
+    from strata.plans import ratings
+    from pyspark.sql import functions as F
+    landed = jobs.ratings_to_table(spark, folder, root=str(tmp_path / "land"))
+    want = ratings.raw_ratings(spark, folder).withColumn("msg_len", F.length(F.trim("message")).cast("int"))
+    assert landed.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(landed.select(*want.columns)).count() == 0
+    txn = jobs.txn_enrichment(spark, folder, root=str(tmp_path / "txn"))
+    cols, rows = duck_rows(folder, "SELECT business_id, title, genre, email_address, card_number, timestamp, amount "
+                                   "FROM business_txns JOIN businesses USING (business_id)")
+    key = lambda r: tuple(str(x) for x in r)
+    assert sorted(map(tuple, txn.select(*cols).collect()), key=key) == sorted(map(tuple, rows), key=key)
