@@ -64,8 +64,11 @@ def step_to_time(step: Column, origin: str, jitter_key: Sequence[Column] | None
     jitter = F.lit(0)
     if jitter_key:
         jitter = F.pmod(F.xxhash64(*jitter_key), F.lit(max_jitter_seconds + 1))
-    seconds = hour.cast("long") * 3600 + jitter
-    event_ts = from_epoch_micros(epoch_micros(event_date.cast("timestamp_ntz")) + seconds * 1_000_000)
+    if max_jitter_seconds >= 3600:
+        raise ValueError("the jitter must stay under an hour")
+    # Hour 23 plus under an hour of jitter stays inside the day, so the time is built from fields.
+    event_ts = F.make_timestamp_ntz(F.year(event_date), F.month(event_date), F.dayofmonth(event_date), hour,
+                                    F.floor(jitter / 60).cast("int"), (jitter % 60).cast("decimal(8,6)"))
     return {"hour_of_day": hour, "day_offset": day_offset, "event_date": event_date, "event_ts": event_ts}
 
 
