@@ -16,7 +16,6 @@ from strata.functions.dates import date_key, week_ending_monday
 from strata.functions.numeric import exact_sum, pct
 from strata.functions.strings import name_case
 from strata.operators import stats
-from strata.operators.ranking import exact_quantiles
 from strata.operators.relational import sequential_key, with_scalar
 from strata.session import work_path
 from strata.sources.tables import read_table

@@ -4,7 +4,7 @@ import datetime as dt
 import re
 from html.parser import HTMLParser
 
-from strata.plans import customers, lineage, posts
+from strata.plans import lineage, posts
 from strata.streaming import jobs
 from tests.conftest import duck_rows
 

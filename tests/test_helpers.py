@@ -1,6 +1,3 @@
-import datetime as dt
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
