@@ -1,6 +1,5 @@
 from collections import deque
 
-
 from strata.plans import lineage
 from tests.conftest import assert_same, duck_rows
 
