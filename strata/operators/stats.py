@@ -117,23 +117,24 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 def kde(df: DataFrame, value: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, Scott bandwidth.
 
-    Each value is expanded over the fixed grid of ``points`` positions and the
-    densities are averaged per grid point: one pass with partial aggregation.
+    Values are first reduced to (value, count) pairs, so repeated values
+    (ratings, rounded amounts) are expanded over the grid once each; the
+    densities are then weighted sums per grid point, with partial aggregation.
     """
-    spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     summary = vals.agg(F.count("*").alias("_n"), F.stddev_samp("_v").alias("_sd"),
                        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     step = F.coalesce(F.try_divide(F.col("_max") - F.col("_min"), F.lit(float(max(points - 1, 1)))),
                       F.lit(0.0))
     h = F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    scalars = summary.select(F.col("_min"), step.alias("_step"), h.alias("_h"))
+    scalars = summary.select("_n", F.col("_min"), step.alias("_step"), h.alias("_h"))
+    weighted = vals.groupBy("_v").agg(F.count("*").alias("_w"))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i")
-    pairs = with_scalar(vals, scalars).select("_v", "_min", "_step", "_h", grid)
+    pairs = with_scalar(weighted, scalars).select("_v", "_w", "_n", "_min", "_step", "_h", grid)
     x = F.col("_min") + F.col("_i") * F.col("_step")
     u = (x - F.col("_v")) / F.col("_h")
-    dens = F.exp(-0.5 * u * u) / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    return pairs.groupBy("_i").agg(F.first(x).alias("x"), F.avg(dens).alias("density")).select(
+    dens = F.col("_w") * F.exp(-0.5 * u * u) / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
+    return pairs.groupBy("_i").agg(F.first(x).alias("x"), (F.sum(dens) / F.first("_n")).alias("density")).select(
         "x", "density")
 
 

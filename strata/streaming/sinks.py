@@ -60,7 +60,11 @@ def batch_writer(sink: str, transform: Callable[[DataFrame, int], DataFrame] | N
         if dedup_key:
             out = out.dropDuplicates([dedup_key])
             if path_exists(spark, sink):
-                seen = read_sink(spark, sink).filter(F.col("ingest_batch") != batch_id).select(dedup_key)
+                # Only sink rows inside this batch's key range can match; the range filter reaches
+                # the Parquet scan, so files of other ranges are skipped by their statistics.
+                lo, hi = out.agg(F.min(dedup_key), F.max(dedup_key)).first()
+                seen = (read_sink(spark, sink).filter(F.col("ingest_batch") != batch_id)
+                        .filter(F.col(dedup_key).between(lo, hi)).select(dedup_key))
                 out = out.join(seen, dedup_key, "left_anti")
         out.write.mode("overwrite").parquet(os.path.join(sink, f"ingest_batch={batch_id}"))
 
