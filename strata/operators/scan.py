@@ -1,7 +1,8 @@
 """Ordered scans inside a key (previous value, next value, running max/count)
 that stay parallel when one key holds a large share of the rows.
 
-Rows of a key are numbered in order (:func:`group_positions`, skew-safe) and
+When every key fits in one chunk the scan is plain per-key windows.  Otherwise
+rows of a key are numbered in order (:func:`group_positions`, skew-safe) and
 cut into chunks of at most ``chunk_rows`` rows.  Windows then run per
 (key, chunk), so no task sees more than one chunk of a key, and what a chunk
 needs from its neighbours (the last row before it, the first row after it,
@@ -27,6 +28,24 @@ def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows
     return ranked.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk_rows)).cast("long"))
 
 
+def _scan_whole_keys(df: DataFrame, keys: list[str], order: list[str], prev, next_, running_max,
+                     running_count) -> DataFrame:
+    """The same scan when every key fits one chunk: plain windows per key, one shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    out = df.withColumn("_pos", (F.row_number().over(w) - 1).cast("long"))
+    for c in prev:
+        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
+    for c in next_:
+        out = out.withColumn(f"next_{c}", F.lead(c).over(w))
+    for c in running_max:
+        out = out.withColumn(f"max_before_{c}", F.max(c).over(before))
+    for c in running_count:
+        out = out.withColumn(f"count_before_{c}",
+                             F.coalesce(F.sum(F.col(c).cast("long")).over(before), F.lit(0)))
+    return out
+
+
 def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], prev: Sequence[str] = (),
          next_: Sequence[str] = (), running_max: Sequence[str] = (), running_count: Sequence[str] = (),
          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -37,8 +56,15 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], prev: Sequenc
     - ``max_before_<c>``: the greatest ``c`` on earlier rows of the key,
     - ``count_before_<c>``: the number of earlier rows where boolean ``c`` is true,
     - ``_pos``: the 0-based position of the row in its key.
+
+    One aggregation first finds the largest key.  When it fits in one chunk
+    the scan is plain per-key windows; otherwise keys are cut into chunks so
+    that a hot key is spread over many tasks.
     """
     keys, order = list(keys), list(order)
+    largest = df.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= chunk_rows:
+        return _scan_whole_keys(df, keys, order, prev, next_, running_max, running_count)
     data = chunked(df, keys, order, chunk_rows)
     part = keys + ["_chunk"]
     w = Window.partitionBy(*part).orderBy("_pos")
