@@ -46,17 +46,29 @@ def group_positions(df: DataFrame, by: Sequence[str], order: Sequence[str],
     return joined.select(*df.columns, (F.col("_offset") + F.col("_row") - F.col("_first")).alias(name))
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
+IN_MEMORY_GROUP_LIMIT = 1_000_000
+
+
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float],
+                    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated at position (n-1)p.
 
     Returns one row per group with ``by``, ``n`` (non-NULL values) and one
-    column per entry of ``probs``.  Only the two order statistics around each
-    position are fetched, so no group's values are ever held in one place.
+    column per entry of ``probs``.  The group sizes are counted first.  When
+    the largest group has at most ``in_memory_limit`` values, Spark's exact
+    ``percentile`` aggregate is used (its memory per group is bounded by that
+    check).  Larger groups take the sorted path: only the two order statistics
+    around each position are fetched, so no group's values are held in one place.
     """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     counts = vals.groupBy(*by).agg(F.count("*").alias("n"))
+    largest = counts.agg(F.max("n")).first()[0] or 0
+    if largest <= in_memory_limit:
+        names = list(probs)
+        q = vals.groupBy(*by).agg(F.count("*").alias("n"),
+                                  F.percentile("_v", [float(probs[k]) for k in names]).alias("_q"))
+        return q.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
     needed = []
     for p in probs.values():
         pos = (F.col("n") - 1) * F.lit(float(p))
