@@ -115,8 +115,8 @@ def lineage_all_paths(spark: SparkSession, folder: str, max_depth: int = 8) -> D
 
 
 def chained_views(spark: SparkSession, folder: str, threshold: int = 5, max_depth: int = 8) -> DataFrame:
-    nodes, _ = _graph(spark, folder)
-    models = nodes.filter(F.col("resource_type") == "model").select(F.col("resource_id").alias("child"))
+    models = enabled_nodes(raw_nodes(spark, folder)).filter(F.col("resource_type") == "model") \
+        .select(F.col("resource_id").alias("child"))
     p = paths(spark, folder, max_depth)
     return p.filter(F.col("is_dependent_on_chain_of_views") & (F.col("distance") >= threshold)) \
         .join(models, "child", "left_semi").select("parent", "child", "distance", "path")
