@@ -57,7 +57,7 @@ def test_gradients_match_differences():
     loss = lambda: -np.log(network.probabilities(windows)[np.arange(6), labels].astype(float)).mean()
     for weight, grad in zip(network.weights, network.gradients(windows, labels)):
         at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
-        old, step = weight[at], 1e-2
+        old, step = weight[at], 1e-3
         weight[at] = old + step
         up = loss()
         weight[at] = old - step
