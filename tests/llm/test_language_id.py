@@ -57,10 +57,11 @@ def test_gradients_match_differences():
     loss = lambda: -np.log(network.probabilities(windows)[np.arange(6), labels].astype(float)).mean()
     for weight, grad in zip(network.weights, network.gradients(windows, labels)):
         at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
-        old, step = weight[at], 1e-3
-        weight[at] = old + step
-        up = loss()
-        weight[at] = old - step
-        down = loss()
+        old, step, here = weight[at], 1e-3, loss()
+        sides = []
+        for move in (step, -step):
+            weight[at] = old + move
+            sides.append((loss() - here) / move)
         weight[at] = old
-        assert abs((up - down) / (2 * step) - grad[at]) < 0.05 * abs(grad[at]) + 1e-3
+        # Where two places of a window compete for the maximum, only one side's slope is the gradient.
+        assert min(abs(side - grad[at]) for side in sides) < 0.02 * abs(grad[at])
