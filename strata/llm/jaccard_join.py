@@ -117,6 +117,11 @@ def _summaries(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     return docs.mapInArrow(summarise, "doc_id LONG, n_shingles LONG, d1 LONG, d2 LONG, few ARRAY<LONG>")
 
 
+def _small(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Rows of one or two ids, marked for a broadcast if they are few enough, so that whole texts needn't move."""
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole shingle sets are similar enough."""
     share = round(similarity * 100)
@@ -130,6 +135,9 @@ def similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float)
             near = 100 * shared >= share * (np.diff(fa) + np.diff(fb) - shared)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(near))
 
+    pairs = pairs.checkpoint()
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    docs = docs.join(_small(needed), "doc_id", "left_semi")
     text = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     return (pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a LONG, b LONG"))
@@ -138,7 +146,8 @@ def similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float)
 def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Every signature that documents of different ``label`` share, once for each such document.
 
-    Signatures travel as packed arrays, one row for each batch and target task.
+    The six high bytes of signatures travel as packed arrays, one row for each
+    batch and target task.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     owner = np.dtype([("doc", "<i8"), ("label", "<i8"), ("size", "<i4"), ("band", "<i4"), ("need", "<i4"),
@@ -168,14 +177,15 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
                     head = owners[own]
                     head["count"] = count
                     yield pa.RecordBatch.from_pydict({"task": pa.array([t], pa.int32()), "owners": [head.tobytes()],
-                                                      "signatures": [found[rows].tobytes()]})
+                                                      "signatures": [found[rows].view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()]})
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(t, np.frombuffer(o, owner), np.frombuffer(s, np.uint64)) for batch in batches for t, o, s in
+        rows = [(t, np.frombuffer(o, owner), s) for batch in batches for t, o, s in
                 zip(*(batch.column(c).to_pylist() for c in ("task", "owners", "signatures")))]
         for task in sorted({t for t, _, _ in rows}):
             owners = np.concatenate([o for t, o, _ in rows if t == task])
-            found = np.concatenate([s for t, _, s in rows if t == task])
+            six = np.frombuffer(b"".join(s for t, _, s in rows if t == task), np.uint8).reshape(-1, 6)
+            found = np.pad(six, ((0, 0), (2, 0))).view(np.uint64)[:, 0]
             of = np.repeat(np.arange(len(owners)), owners["count"])
             order = np.argsort(found)
             found, of = found[order], of[order]
@@ -211,8 +221,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     groups = components(links).checkpoint()
 
     labels = (classes.select("id").join(groups, "id", "left")
-              .select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("label")))
-    entries = _shared_signatures(docs.join(labels, "doc_id"), shingle, similarity)
+              .select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("label")).checkpoint())
+    entries = _shared_signatures(docs.join(_small(labels), "doc_id"), shingle, similarity)
     of_doc = Window.partitionBy("doc", "band")
     kept = (entries.withColumn("n", F.count("*").over(of_doc)).filter("n >= need")
             .withColumn("rank", F.row_number().over(of_doc.orderBy("frequency", "signature")))

@@ -43,7 +43,7 @@ class TextEncoder:
     words in a row, and each distinct word is encoded once per worker.
     """
 
-    def __init__(self, path: str, by_word: bool, cache_size: int = 400_000):
+    def __init__(self, path: str, by_word: bool, cache_size: int = 600_000):
         self.full, self.by_word, self.cache_size = Tokenizer.from_file(path), by_word, cache_size
         if by_word:
             self.plain = Tokenizer(self.full.model)
@@ -52,7 +52,8 @@ class TextEncoder:
             vocabulary = self.full.get_vocab()
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.known: dict[str, tuple[int, ...]] = {}
+        # The ids, as packed 32-bit numbers, of words as they stand in texts (bytes) and of their parts (str).
+        self.known: dict[bytes | str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
@@ -67,31 +68,33 @@ class TextEncoder:
         start, end = word_spans((data != 32) & (data != 10), offsets)
         _, at, word = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
         raw = data.tobytes()
-        ids = self._ids([raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        words = [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())]
+        if len(self.known) > self.cache_size:
+            self.known = {}
+        new = [w for w in words if w not in self.known]
+        self.known.update(zip(new, self._ids([w.decode() for w in new])))
+        ids = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         size, before = sizes[word], (np.cumsum(sizes) - sizes)[word]
         done = np.r_[0, np.cumsum(size)]
         out = flat[np.arange(done[-1]) + np.repeat(before - done[:-1], size)] if len(word) else flat
         return out, np.diff(done[np.searchsorted(start, offsets)])
 
-    def _ids(self, words: list[str]) -> list[tuple[int, ...]]:
+    def _ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word; a full stop or comma after letters is a word of its own."""
         split = [(w[:-1].lower(), w[-1]) if w[-1] in ".," and _LETTERS(w[:-1]) else
                  (w.lower() if _LETTERS(w) else w, "") for w in words]
-        if len(self.known) > self.cache_size:
-            self.known = {}
         new = {w for pair in split for w in pair if w and w not in self.known}
         letters = [w for w in new if _LETTERS(w)]
         if letters:
-            ids = np.array(self.plain.encode(" ".join(letters), add_special_tokens=False).ids)
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            ids, a = ids.tolist(), 0
+            ids = np.array(self.plain.encode(" ".join(letters), add_special_tokens=False).ids, np.uint32)
+            cuts, ids, a = (np.flatnonzero(self.ends_word[ids]) + 1) * 4, ids.tobytes(), 0
             for w, b in zip(letters, cuts.tolist(), strict=True):
-                self.known[w], a = tuple(ids[a:b]), b
+                self.known[w], a = ids[a:b], b
         others = [w for w in new if not _LETTERS(w)]
         for w, x in zip(others, self.full.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[w] = tuple(x.ids)
+            self.known[w] = np.array(x.ids, np.uint32).tobytes()
         return [self.known[w] + self.known[mark] if mark else self.known[w] for w, mark in split]
 
 
@@ -102,7 +105,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = TextEncoder(tokenizer, by_word), TaskContext.get().partitionId()
-        for k, batch in enumerate(in_slices(batches, "text", 8 << 20)):
+        for k, batch in enumerate(in_slices(batches, "text")):
             ids, sizes = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(id_type)
             ends = EliasFano.encode(np.cumsum(sizes + 1))
