@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import exact_sum
-from strata.operators.relational import with_scalar
+from strata.operators.relational import join_null_safe, with_scalar
 
 
 def rfm(df: DataFrame, customer: Sequence[str], ts: str, amount: str, anchor: str = "last") -> DataFrame:
@@ -59,7 +59,7 @@ def metric(df: DataFrame, ts: str, grain: str, value: str | None = None, method:
         {"day": "INTERVAL 1 DAY", "month": "INTERVAL 1 MONTH", "quarter": "INTERVAL 3 MONTHS",
          "year": "INTERVAL 1 YEAR"}[grain])
     spine = with_scalar(first, last).select(*dims, F.explode(F.sequence("_first", "_last", step)).alias("period"))
-    filled = spine.join(per, [*dims, "period"], "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+    filled = join_null_safe(spine, per, [*dims, "period"], "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
     if window:
         w = Window.partitionBy(*dims).orderBy("period").rowsBetween(-(window - 1), 0)
         filled = filled.withColumn("trailing", F.sum(name).over(w))

@@ -46,41 +46,39 @@ def group_positions(df: DataFrame, by: Sequence[str], order: Sequence[str],
     return joined.select(*df.columns, (F.col("_offset") + F.col("_row") - F.col("_first")).alias(name))
 
 
-IN_MEMORY_GROUP_LIMIT = 1_000_000
-
-
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float],
-                    in_memory_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
+                    num_partitions: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated at position (n-1)p.
 
     Returns one row per group with ``by``, ``n`` (non-NULL values) and one
-    column per entry of ``probs``.  The group sizes are counted first.  When
-    the largest group has at most ``in_memory_limit`` values, Spark's exact
-    ``percentile`` aggregate is used (its memory per group is bounded by that
-    check).  Larger groups take the sorted path: only the two order statistics
-    around each position are fetched, so no group's values are held in one place.
+    column per entry of ``probs``.  Equal values are counted before anything is
+    shuffled.  The distinct ones are range-partitioned, so a large group is
+    spread over tasks; running counts inside each task, plus those of earlier
+    tasks, say which positions a value takes in its group.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    counts = vals.groupBy(*by).agg(F.count("*").alias("n"))
-    largest = counts.agg(F.max("n")).first()[0] or 0
-    if largest <= in_memory_limit:
-        names = list(probs)
-        q = vals.groupBy(*by).agg(F.count("*").alias("n"),
-                                  F.percentile("_v", [float(probs[k]) for k in names]).alias("_q"))
-        return q.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-    needed = []
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = (df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy(*by, "_v").agg(F.count("*").alias("_c")))
+    ordered = (counted.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in by], "_v")
+               .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = ordered.groupBy("_pid", *by).agg(F.sum("_c").alias("_sum")).select(
+        "_pid", *by, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_sum").over(Window.partitionBy(*by)).alias("n"))
+    here = Window.partitionBy("_pid", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = join_null_safe(ordered.withColumn("_to", F.sum("_c").over(here)), blocks, ["_pid", *by])
+    end, out = F.col("_before") + F.col("_to"), []
     for p in probs.values():
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        needed += [F.floor(pos), F.ceil(pos)]
-    need = counts.select(*by, F.explode(F.array(*[x.cast("long") for x in needed])).alias("_pos")).distinct()
-    ranked = group_positions(vals, by, ["_v"])
-    picked = join_null_safe(ranked, need, [*by, "_pos"], "left_semi")
-    values = picked.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_v"))).alias("_at"))
-    out = join_null_safe(counts, values, by, "inner")
-    for name, p in probs.items():
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        lo = F.element_at("_at", F.floor(pos).cast("long"))
-        hi = F.element_at("_at", F.ceil(pos).cast("long"))
-        out = out.withColumn(name, lo + (hi - lo) * (pos - F.floor(pos)))
-    return out.drop("_at")
+        at = (F.col("n") - 1) * F.lit(float(p))
+        for position in (F.floor(at), F.ceil(at)):
+            out.append(F.max(F.when((position < end) & (position >= end - F.col("_c")), F.col("_v"))))
+    found = placed.groupBy(*by).agg(F.max("n").alias("n"), *[x.alias(f"_q{i}") for i, x in enumerate(out)])
+    if not by:
+        found = found.filter("n IS NOT NULL")
+    for i, (name, p) in enumerate(probs.items()):
+        at, low, high = (F.col("n") - 1) * F.lit(float(p)), F.col(f"_q{2 * i}"), F.col(f"_q{2 * i + 1}")
+        found = found.withColumn(name, low + (high - low) * (at - F.floor(at)))
+    return found.select(*by, "n", *probs)

@@ -102,7 +102,7 @@ def sequential_key(df: DataFrame, order: Sequence[str], name: str,
 
 def with_scalar(df: DataFrame, aggregate: DataFrame) -> DataFrame:
     """Attach a one-row aggregate to every row (a broadcast of one row)."""
-    return df.crossJoin(F.broadcast(aggregate.limit(1)))
+    return df.crossJoin(F.broadcast(aggregate))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:

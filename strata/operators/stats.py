@@ -193,9 +193,20 @@ def gram_matrix(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
 
 
 def uncentred_vif(gram: np.ndarray) -> np.ndarray:
-    """VIF_i = 1 / (1 - R2_i) with R2 from a no-intercept fit: diag(G) * diag(G^-1)."""
-    inv = np.linalg.pinv(gram)
-    return np.diag(gram) * np.diag(inv)
+    """VIF_i = 1 / (1 - R2_i) with R2 from a no-intercept fit; infinite for a combination of other columns.
+
+    Columns are scaled to length one first, so that what a fit leaves over can
+    be told from rounding whatever their units.  An all-zero column has 1.
+    """
+    length = np.sqrt(np.diag(gram))
+    scaled = gram / np.outer(length, length).clip(np.finfo(float).tiny)
+    out = np.ones(len(gram))
+    for i in np.flatnonzero(length):
+        others = np.delete(np.arange(len(gram)), i)
+        fit = np.linalg.lstsq(scaled[np.ix_(others, others)], scaled[others, i], rcond=1e-12)[0]
+        left = 1 - scaled[others, i] @ fit
+        out[i] = 1 / left if left > 1e-10 else np.inf
+    return out
 
 
 def prune_by_vif(df: DataFrame, cols: Sequence[str], limit: float = 10.0) -> DataFrame:

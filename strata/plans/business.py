@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from strata.functions.dates import parse_timestamp
 from strata.functions.hashing import md5_text, surrogate_key
 from strata.operators.quality import Check, check_not_null, check_relationships, check_unique, run_checks
-from strata.operators.ranking import group_positions
 from strata.operators.relational import with_scalar
 from strata.plans.customers import current_customers
 from strata.session import work_path
@@ -88,7 +87,7 @@ def children_as_json(parent: DataFrame, child: DataFrame, key: str, fields: list
     """
     ordered = F.array_sort(F.collect_list(F.struct(*order, *[f for f in fields if f not in order])))
     kids = child.groupBy(key).agg(F.count("*").alias("_n"), ordered.alias("_kids"))
-    shaped = F.to_json(F.transform("_kids", lambda k: F.struct(*[k[f].alias(f) for f in fields])))
+    shaped = F.to_json(F.transform("_kids", lambda k: F.struct(*[k[f].alias(f) for f in fields])), {"ignoreNullFields": "false"})
     return parent.join(kids, key, "left").select(
         *parent.columns, F.coalesce("_n", F.lit(0)).cast("long").alias(f"n_{name}"),
         shaped.alias(f"{name}_json"))
@@ -160,39 +159,3 @@ UNION ALL SELECT 'genre_accepted', (SELECT count(*) FROM businesses WHERE genre
 UNION ALL SELECT 'txn_business_exists', (SELECT count(*) FROM business_txns t WHERE business_id IS NOT NULL
                                         AND NOT EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = t.business_id))
 """
-
-
-def publish_to_topic(df: DataFrame, topic_path: str, key_col: str, partitions: int = 4) -> DataFrame:
-    """Write rows as keyed JSON messages to a file-backed topic: (partition, offset, key, value).
-
-    The partition is a hash of the key, as a broker's default partitioner
-    would pick; offsets count from 0 inside each partition in a stable order.
-    """
-    msgs = df.select(F.col(key_col).cast("string").alias("key"), F.to_json(F.struct(*df.columns)).alias("value"))
-    msgs = msgs.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    ranked = group_positions(msgs, ["partition"], ["key", "value"], name="offset")
-    ranked.write.mode("overwrite").partitionBy("partition").parquet(topic_path)
-    return ranked
-
-
-def consume_topic(spark: SparkSession, topic_path: str, schema: str, starting: str = "earliest",
-                  start_offsets: dict[int, int] | None = None) -> DataFrame:
-    """Messages from the earliest offset, from the end (nothing already published), or from given offsets."""
-    msgs = spark.read.parquet(topic_path)
-    if starting == "latest":
-        ends = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("_from"))
-        msgs = msgs.join(ends, "partition").filter(F.col("offset") >= F.col("_from")).drop("_from")
-    elif start_offsets:
-        cond = F.lit(False)
-        for p, o in start_offsets.items():
-            cond = cond | ((F.col("partition") == p) & (F.col("offset") >= o))
-        msgs = msgs.filter(cond)
-    decoded = msgs.select("partition", "offset", "key", F.from_json("value", schema).alias("_v"))
-    return decoded.select("partition", "offset", "key", "_v.*")
-
-
-def txn_topic_roundtrip(spark: SparkSession, folder: str, starting: str = "earliest",
-                        topic_path: str | None = None) -> DataFrame:
-    topic_path = topic_path or work_path(spark, "business_txn_topic")
-    publish_to_topic(txns(spark, folder), topic_path, "card_number")
-    return consume_topic(spark, topic_path, TXN_SCHEMA, starting)

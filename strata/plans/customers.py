@@ -22,6 +22,7 @@ from strata.operators.relational import join_null_safe, latest_per_key, latest_w
 from strata.operators.scan import scan
 from strata.session import work_path
 from strata.sources.tables import read_table
+from strata.streaming.sinks import path_exists
 
 IMAGE_FIELDS = ["id", "first_name", "last_name", "email", "gender", "club_status", "comments",
                 "create_ts", "update_ts"]
@@ -254,26 +255,30 @@ def changes_since(envelopes: DataFrame, since_lsn: int, include_deletes: bool =
 
 
 def save_cursor(spark: SparkSession, path: str, next_lsn: int | None) -> None:
-    """Store the poll cursor as a one-row table, written to a new folder then switched in."""
-    spark.createDataFrame([(next_lsn,)], "next_lsn bigint").coalesce(1).write.mode("overwrite").json(path)
+    """Add the position to the stored ones; the highest counts, so a failed write loses none."""
+    spark.createDataFrame([(next_lsn,)], "next_lsn bigint").coalesce(1).write.mode("append").json(path)
 
 
 def load_cursor(spark: SparkSession, path: str, default: int) -> int:
     """The stored cursor, or ``default`` when none has been saved yet."""
-    try:
-        row = spark.read.schema("next_lsn bigint").json(path).first()
-    except Exception:
+    if not path_exists(spark, path):
         return default
-    return default if row is None or row["next_lsn"] is None else int(row["next_lsn"])
+    stored = spark.read.schema("next_lsn bigint").json(path).agg(F.max("next_lsn")).first()[0]
+    return default if stored is None else int(stored)
 
 
 def customer_changes_since(spark: SparkSession, folder: str, since_lsn: int = 1_005_000,
                            include_deletes: bool = False, cursor_path: str | None = None) -> DataFrame:
-    """One poll: the new changes, with the cursor for the next poll persisted."""
-    cursor_path = cursor_path or os.path.join(work_path(spark, "customer_changes_since"), "cursor")
+    """One poll: the changes after the stored cursor, or after ``since_lsn`` in the first poll.
+
+    The cursor for the next poll is stored once the batch is written.
+    """
+    root = work_path(spark, "customer_changes_since")
+    cursor_path = cursor_path or os.path.join(root, "cursor")
+    since_lsn = load_cursor(spark, cursor_path, since_lsn)
     out = changes_since(raw_changes(spark, folder), since_lsn, include_deletes)
-    batch_path = os.path.join(os.path.dirname(cursor_path), "batch")
-    out.write.mode("overwrite").parquet(batch_path)
+    batch_path = os.path.join(root, "batch")
+    out.write.parquet(batch_path)
     result = spark.read.parquet(batch_path)
     top = result.agg(F.max("next_lsn")).first()[0]
     save_cursor(spark, cursor_path, top if top is not None else since_lsn)
@@ -317,10 +322,11 @@ def archive_changes(envelopes: DataFrame, target: str, per_file: int = 100) -> D
     ev = envelopes.distinct()
     ranked = group_positions(ev, ["topic", "topic_partition"], ["lsn"], name="_pos") \
         .withColumn("file_seq", F.floor(F.col("_pos") / per_file).cast("long"))
-    (ranked.repartition("topic", "topic_partition", "file_seq")
-     .sortWithinPartitions("topic", "topic_partition", "file_seq", "lsn")
-     .drop("_pos").write.mode("overwrite")
-     .partitionBy("topic", "topic_partition", "file_seq").json(target))
+    # Folders are named by copies of the columns, so that the rows keep their own.
+    folders = {"of_topic": F.col("topic"), "of_partition": F.col("topic_partition"), "of_file": F.col("file_seq")}
+    (ranked.withColumns(folders).repartition(*folders).sortWithinPartitions(*folders, "lsn")
+     .drop("_pos", "file_seq").write.mode("overwrite").option("ignoreNullFields", "false")
+     .partitionBy(*folders).json(target))
     return ranked.groupBy("topic_partition", "file_seq").agg(
         F.count("*").alias("n_records"), F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn"))
 

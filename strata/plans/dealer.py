@@ -309,57 +309,23 @@ SELECT motorcycle_group, month, revenue,
 FROM f
 """
 
-# Indonesian public holidays and shared-leave days of 2023, as published for that year.
-HOLIDAYS_2023 = [
-    ("2023-01-01", "Tahun Baru 2023"), ("2023-01-22", "Tahun Baru Imlek 2575 Kongzili"),
-    ("2023-02-18", "Isra Mikraj Nabi Muhammad SAW"), ("2023-03-22", "Hari Suci Nyepi Tahun Baru Saka 1945"),
-    ("2023-04-07", "Wafat Isa Almasih"), ("2023-04-22", "Hari Raya Idul Fitri 1444 Hijriyah"),
-    ("2023-04-23", "Hari Raya Idul Fitri 1444 Hijriyah"), ("2023-05-01", "Hari Buruh Internasional"),
-    ("2023-05-18", "Kenaikan Isa Almasih"), ("2023-06-01", "Hari Lahir Pancasila"),
-    ("2023-06-04", "Hari Raya Waisak 2566"), ("2023-06-29", "Hari Raya Idul Adha 1444 Hijriyah"),
-    ("2023-07-19", "Tahun Baru Islam 1445 Hijriyah"), ("2023-08-17", "Hari Kemerdekaan RI"),
-    ("2023-09-28", "Maulid Nabi Muhammad SAW"), ("2023-12-25", "Hari Raya Natal"),
-]
-SHARED_LEAVE_2023 = [
-    ("2023-01-23", "Libur Bersama Tahun Baru Imlek 2575 Kongzili"), ("2023-03-22", "Libur Bersama Hari Raya Nyepi"),
-    ("2023-04-21", "Libur Bersama Hari Raya Idul Fitri"), ("2023-04-23", "Libur Bersama Hari Raya Idul Fitri"),
-    ("2023-04-25", "Libur Bersama Hari Raya Idul Fitri"), ("2023-04-26", "Libur Bersama Hari Raya Idul Fitri"),
-    ("2023-06-02", "Libur Bersama Waisak"), ("2023-12-26", "Libur Bersama Hari Raya Natal"),
-]
-# National holidays that fall on the same day every year (month, day, name).
-FIXED_HOLIDAYS = [
-    (1, 1, "Tahun Baru"), (5, 1, "Hari Buruh Internasional"), (6, 1, "Hari Lahir Pancasila"),
-    (8, 17, "Hari Kemerdekaan RI"), (12, 25, "Hari Raya Natal"),
-]
-
-
-def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """(date, kind, name): the published 2023 days plus fixed-date holidays of every year in range."""
-    rows = [(d, "holiday", n) for d, n in HOLIDAYS_2023] + [(d, "shared_leave", n) for d, n in SHARED_LEAVE_2023]
-    for year in range(first_year, last_year + 1):
-        if year != 2023:
-            rows += [(f"{year}-{m:02d}-{d:02d}", "holiday", n) for m, d, n in FIXED_HOLIDAYS]
-    return spark.createDataFrame(rows, "date string, kind string, name string").select(
-        F.col("date").cast("date").alias("date"), "kind", "name")
-
-
-def with_holidays(df: DataFrame, date_col: str, calendar: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Tag rows with is_holiday, the holiday names and the weekday name.
-
-    The calendar is grouped by date first (a date can be both a holiday and a
-    shared-leave day) and broadcast only when its row count is under the bound.
+def with_holidays(df: DataFrame, date_col: str, calendar: DataFrame) -> DataFrame:
+    """Tag rows with is_public_holiday, is_shared_leave, the holidays' names and the weekday name.
+
+    ``calendar`` has holiday_date, holiday_name and kind ('public' or 'shared
+    leave'); a date may occur more than once, and be both.
     """
-    per_day = calendar.groupBy("date").agg(
-        F.array_join(F.array_sort(F.collect_set("name")), " / ").alias("holiday_name"),
-        F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("holiday_kind"))
-    side = F.broadcast(per_day) if per_day.count() <= max_broadcast_rows else per_day
-    joined = df.join(side, df[date_col] == side["date"], "left").drop("date")
-    return joined.withColumn("is_holiday", F.col("holiday_name").isNotNull()) \
-        .withColumn("day_name", F.date_format(date_col, "EEEE"))
+    per_day = calendar.groupBy("holiday_date").agg(
+        F.array_join(F.array_sort(F.collect_set("holiday_name")), " / ").alias("holiday_name"),
+        F.bool_or(F.col("kind") == "public").alias("_public"),
+        F.bool_or(F.col("kind") == "shared leave").alias("_leave"))
+    joined = df.join(per_day, df[date_col] == per_day["holiday_date"], "left")
+    return joined.select(*[df[c] for c in df.columns], F.coalesce("_public", F.lit(False)).alias("is_public_holiday"),
+                         F.coalesce("_leave", F.lit(False)).alias("is_shared_leave"), "holiday_name",
+                         F.date_format(date_col, "EEEE").alias("day_name"))
 
 
 def sales_with_holidays(spark: SparkSession, folder: str) -> DataFrame:
-    df = sales(spark, folder)
-    years = df.agg(F.min(F.year("purchase_date")).alias("lo"), F.max(F.year("purchase_date")).alias("hi")).first()
-    cal = holiday_calendar(spark, years["lo"] or 2023, years["hi"] or 2023)
-    return with_holidays(df.select("sale_id", "purchase_date", "dealer", "total"), "purchase_date", cal)
+    """Each sale with the days off that its date falls on."""
+    rows = sales(spark, folder).select("sale_id", "purchase_date", "dealer", "total")
+    return with_holidays(rows, "purchase_date", read_table(spark, folder, "holidays"))

@@ -23,6 +23,7 @@ from strata.session import work_path
 from strata.sources.files import write_partitioned
 from strata.sources.tables import read_table
 from strata.sources.versioned import VersionedTable
+from strata.streaming.sinks import path_exists
 
 KEY = "BusinessEntityID"
 TIEBREAK = ["JobTitle", "MaritalStatus", "VacationHours", "SickLeaveHours", "CurrentFlag"]
@@ -187,12 +188,21 @@ def refresh_monthly_mart(curated: DataFrame, mart_path: str, as_of: str, months:
                          ts: str = "modifieddate") -> str:
     """Rewrite the mart's yyyyMM partitions from the first of the month ``months`` before as_of.
 
-    Partitions before that start are not touched: only months present in the
-    rewritten slice are replaced.
+    Partitions before that start are not touched.  A month from the start on
+    that has no curated rows any more is emptied.
     """
+    spark = curated.sparkSession
     start = F.add_months(F.trunc(F.lit(as_of).cast("date"), "month"), -months)
     recent = curated.filter(F.col(ts) >= start.cast("timestamp_ntz")) \
         .withColumn("load_month", F.date_format(ts, "yyyyMM"))
+    months_now = [r[0] for r in recent.select("load_month").distinct().collect()]
+    if path_exists(spark, mart_path):
+        first = curated.sparkSession.range(1).select(F.date_format(start, "yyyyMM")).first()[0]
+        stored = [str(r[0]) for r in spark.read.parquet(mart_path).select("load_month").distinct().collect()]
+        for month in stored:
+            if month >= first and month not in months_now:
+                recent.drop("load_month").limit(0).write.mode("overwrite").parquet(
+                    os.path.join(mart_path, f"load_month={month}"))
     write_partitioned(recent, mart_path, ["load_month"])
     return mart_path
 
@@ -253,6 +263,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root:
     incremental table merges by key into the current version unless
     ``full_refresh`` rebuilds it.
     """
+    if kind not in ("view", "table", "incremental"):
+        raise ValueError(f"unknown kind {kind!r}")
     if kind == "view":
         df.createOrReplaceTempView(name)
         return spark.table(name)

@@ -216,7 +216,8 @@ def documentation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     nodes = enabled_nodes(raw_nodes(spark, folder))
     models = nodes.filter(F.col("resource_type") == "model")
     aggs = [F.count("*").alias("n_models"), F.count_if(F.col("is_described")).alias("n_described")]
-    per = models.groupBy("layer").agg(*aggs).unionByName(models.groupBy(F.lit("all").alias("layer")).agg(*aggs))
+    per = models.groupBy("layer").agg(*aggs).unionByName(
+        models.agg(*aggs).withColumn("layer", F.lit("all")))
     return per.select("layer", "n_models", "n_described",
                       F.round(F.try_divide(100.0 * F.col("n_described"), F.col("n_models")), 2).alias("pct"))
 
@@ -226,10 +227,10 @@ def test_coverage(spark: SparkSession, folder: str) -> DataFrame:
     models = nodes.filter(F.col("resource_type") == "model").select("resource_id", "layer")
     n_tests = _tests_by_model(nodes).groupBy(F.col("model_id").alias("resource_id")).agg(F.count("*").alias("_t"))
     per_model = models.join(n_tests, "resource_id", "left").withColumn("_t", F.coalesce("_t", F.lit(0)))
-    aggs = [F.count("*").alias("n_models"), F.sum("_t").cast("long").alias("n_tests"),
+    aggs = [F.count("*").alias("n_models"), F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("n_tests"),
             F.count_if(F.col("_t") > 0).alias("n_tested_models")]
     per = per_model.groupBy("layer").agg(*aggs).unionByName(
-        per_model.groupBy(F.lit("all").alias("layer")).agg(*aggs))
+        per_model.agg(*aggs).withColumn("layer", F.lit("all")))
     return per.select("layer", "n_models", "n_tests", "n_tested_models",
                       F.round(F.try_divide(100.0 * F.col("n_tested_models"), F.col("n_models")), 2).alias("pct_tested"),
                       F.round(F.try_divide(F.col("n_tests").cast("double"), F.col("n_models")), 4)
@@ -241,8 +242,8 @@ def missing_primary_key_tests(spark: SparkSession, folder: str) -> DataFrame:
     tests = _tests_by_model(nodes)
     per_col = tests.groupBy("model_id", "column_name").agg(
         F.count_if(F.col("test_type") == "unique").alias("_u"),
-        F.count_if(F.col("test_type") == "not_null").alias("_nn"), F.count("*").alias("_n"))
-    keyed = per_col.filter((F.col("_u") == 1) & (F.col("_nn") == 1) & (F.col("_n") == 2)).select(
+        F.count_if(F.col("test_type") == "not_null").alias("_nn"))
+    keyed = per_col.filter((F.col("_u") == 1) & (F.col("_nn") == 1)).select(
         F.col("model_id").alias("resource_id"))
     totals = tests.groupBy(F.col("model_id").alias("resource_id")).agg(
         F.count_if(F.col("test_type") == "unique").alias("n_unique_tests"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.hashing import decrypt_column, encrypt_column
 from strata.functions.html import html_table_rows, html_to_text
 from strata.functions.strings import strip_tags, word_count
-from strata.operators.relational import latest_per_key
+from strata.operators.relational import latest_per_key, with_scalar
 from strata.session import work_path
 from strata.sources.files import write_csv
 from strata.sources.tables import read_table
@@ -80,8 +80,9 @@ def posts_etl(spark: SparkSession, folder: str, target: str | None = None) -> Da
     flat.write.mode("overwrite").parquet(os.path.join(target, "posts"))
     back = spark.read.parquet(os.path.join(target, "posts"))
     write_csv(back, os.path.join(target, "posts_csv"))
-    label_rows(latest).write.mode("overwrite").parquet(os.path.join(target, "labels"))
-    link_rows(latest).write.mode("overwrite").parquet(os.path.join(target, "links"))
+    for rows, lists in ((label_rows(latest), LABEL_LISTS), (link_rows(latest), LINK_LISTS)):
+        for name, kind in lists.items():
+            rows.filter(F.col("kind") == kind).write.mode("overwrite").parquet(os.path.join(target, name))
     comment_rows(latest).write.mode("overwrite").parquet(os.path.join(target, "comments"))
     return back
 
@@ -152,10 +153,11 @@ def content_encryption(spark: SparkSession, folder: str, key: bytes | None = Non
     to decrypt later.
     """
     key = key or secrets.token_bytes(32)
-    lit_key = F.lit(bytearray(key))
-    posts = latest_posts(raw_posts(spark, folder)).select("id", "content")
-    enc = posts.withColumn("ciphertext", encrypt_column("content", lit_key))
-    dec = enc.withColumn("decrypted", decrypt_column("ciphertext", lit_key))
+    # A column of a one-row table: plans and event logs show its name, not its value.
+    secret = spark.createDataFrame([(bytearray(key),)], "_key binary")
+    posts = with_scalar(latest_posts(raw_posts(spark, folder)).select("id", "content"), secret)
+    enc = posts.withColumn("ciphertext", encrypt_column("content", F.col("_key")))
+    dec = enc.withColumn("decrypted", decrypt_column("ciphertext", F.col("_key")))
     return dec.select("id", F.base64("ciphertext").alias("ciphertext_b64"),
                       F.col("decrypted").eqNullSafe(F.col("content")).alias("round_trip_ok"))
 

@@ -52,12 +52,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   max_records_per_file: int | None = None) -> None:
     """Parquet with optional Hive partitions and rows clustered inside files.
 
-    Rows are shuffled by the partition columns first, so each task writes few
-    partition folders instead of every task writing a file into every folder.
+    Rows are brought together by the partition columns first, so each task
+    writes few folders; adaptive execution splits a large folder over tasks.
     """
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *map(F.col, partition_by))
     if cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     writer = out.write.mode(mode)
@@ -70,7 +70,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

@@ -32,7 +32,8 @@ def load_seed(spark: SparkSession, path: str, overrides: dict[str, str] | None =
     """
     from strata.plans.employee import infer_seed_types
 
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    raw = (spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+           .option("escape", '"').csv(path))
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     cleaned = raw.select(*[F.when(F.lower(F.trim(c)).isin("", "null"), None).otherwise(F.col(c)).alias(c)
                            for c in raw.columns])

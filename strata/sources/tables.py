@@ -65,6 +65,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "companies ARRAY<STRUCT<id: BIGINT, name: STRING>>, "
         "vsitems ARRAY<STRING>, external_scripts ARRAY<STRING>"
     ),
+    "holidays": "holiday_date DATE, holiday_name STRING, kind STRING",
     "lineage_nodes": (
         "resource_id STRING, resource_name STRING, resource_type STRING, file_path STRING, "
         "materialized STRING, source_name STRING, column_name STRING, test_type STRING, "

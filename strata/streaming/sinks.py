@@ -34,20 +34,25 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
         "ingest_batch", F.col("ingest_batch").cast("long"))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def _files_per_batch(most: int | None) -> dict[str, int]:
+    """Without a limit, a micro-batch takes all files that are there."""
+    return {"maxFilesPerTrigger": most} if most else {}
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table read as a stream of files, with its declared schema."""
     path = table_path(folder, name)
     if os.path.isdir(path):
         return stream_files(spark, path, RAW_SCHEMAS[name], max_files_per_trigger)
     return (spark.readStream.schema(RAW_SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .options(**_files_per_batch(max_files_per_trigger))
             .option("pathGlobFilter", os.path.basename(path))
             .parquet(os.path.dirname(path)))
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Any folder of Parquet files read as a stream, with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    return spark.readStream.schema(schema).options(**_files_per_batch(max_files_per_trigger)).parquet(path)
 
 
 def batch_writer(sink: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,

@@ -15,7 +15,7 @@ from strata.session import get_session
 
 TABLES = ["payments", "taxi_trips", "dealer_sales", "employee_staging", "customer_cdc", "ratings",
           "orders", "customer", "nation", "region", "lineitem",
-          "businesses", "business_txns", "news_posts", "lineage_nodes"]
+          "businesses", "business_txns", "news_posts", "lineage_nodes", "holidays"]
 
 
 def data_root() -> str:

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from strata.plans import customers
@@ -47,3 +49,11 @@ def test_cursor_is_persisted(spark, folder, tmp_path):
     out = customers.customer_changes_since(spark, folder, since_lsn=0, cursor_path=path)
     top = out.agg({"lsn": "max"}).first()[0]
     assert customers.load_cursor(spark, path, -1) == top
+    assert customers.customer_changes_since(spark, folder, since_lsn=0, cursor_path=path).count() == 0
+
+
+def test_archived_rows_hold_the_whole_envelope(spark, folder, tmp_path):
+    customers.customer_change_archive(spark, folder, target=str(tmp_path / "archive"))
+    lines = spark.read.text(str(tmp_path / "archive"), recursiveFileLookup=True)
+    fields = {tuple(json.loads(r.value)) for r in lines.collect()}
+    assert fields == {("lsn", "topic", "topic_partition", "op", "ts_ms", "before", "after")}

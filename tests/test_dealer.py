@@ -41,10 +41,16 @@ def test_model_list_limit(spark, folder):
         assert short[d].n_models == r.n_models
 
 
-def test_holidays_tag_fixed_dates(spark, folder):
+def test_holidays_tag_sales(spark, folder):
     out = dealer.sales_with_holidays(spark, folder)
-    for r in out.filter("is_holiday").collect():
-        assert (r.purchase_date.month, r.purchase_date.day) in {(m, d) for m, d, _ in dealer.FIXED_HOLIDAYS} \
-            or r.purchase_date.year == 2023
+    _, days = duck_rows(folder, "SELECT holiday_date, kind, holiday_name FROM holidays")
+    seen = set()
+    for r in out.collect():
+        today = [(kind, name) for day, kind, name in days if day == r.purchase_date]
+        kinds = {kind for kind, _ in today}
+        assert (r.is_public_holiday, r.is_shared_leave) == ("public" in kinds, "shared leave" in kinds)
+        assert r.holiday_name == (" / ".join(sorted({name for _, name in today})) or None)
+        seen |= kinds
+    assert seen == {"public", "shared leave"}
     _, n = duck_rows(folder, "SELECT count(*) FROM (SELECT DISTINCT * FROM dealer_sales)")
     assert out.count() == n[0][0]

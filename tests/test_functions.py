@@ -1,4 +1,4 @@
-"""Small fixture cases for the column functions and helpers (made-up rows)."""
+"""Small cases for the column functions and helpers."""
 
 import datetime as dt
 
@@ -63,24 +63,22 @@ def test_position_right_and_case(spark):
 
 
 def test_listagg_groups(spark):
-    rows = [(1, "a", 1), (1, "b", 2), (1, "c", 3), (2, "z", 3), (2, "y", 2), (2, "x", 1), (3, "p", 1), (3, "p", 1)]
+    rows = [(1, "kite", 4), (1, "oar", 9), (2, "fig", 8), (2, "elm", 5), (2, "ash", 6), (7, "dup", 1), (7, "dup", 1)]
     df = spark.createDataFrame(rows, "g int, s string, o int")
-    got = {r.g: r.listagg for r in listagg(df, ["g"], "s", "_|_", order=["o"]).collect()}
-    assert got == {1: "a_|_b_|_c", 2: "x_|_y_|_z", 3: "p_|_p"}
+    got = {r.g: r.listagg for r in listagg(df, ["g"], "s", " + ", order=["o"]).collect()}
+    assert got == {1: "kite + oar", 2: "elm + ash + fig", 7: "dup + dup"}
     short = {r.g: r.listagg for r in listagg(df, ["g"], "s", ",", order=["o"], limit=2).collect()}
-    assert short[1] == "a,b"
-
-
-def test_null_handling_on_staff_rows(spark):
-    # Made-up staff rows: nine people, some fields missing.
-    rows = [("Ann", 31, 10, 30000), ("Bob", 30, 8, 25000), ("Cy", 29, 4, 20000), ("Di", 24, 3, 20000),
-            ("Ed", 21, 1, 15000), ("Fay", 23, 2, 18000), ("Gus", None, None, 40000), (None, 34, 10, 38000),
-            (None, 36, None, None)]
-    df = spark.createDataFrame(rows, "Name string, age int, Experience int, Salary int")
-    assert drop_nulls(df).count() == 6
-    assert drop_nulls(df, thresh=2).count() == 8
-    assert drop_nulls(df, subset=["Name"]).count() == 7
-    assert fill_nulls(df, 0, ["age"]).filter("age IS NULL").count() == 0
+    assert short[2] == "elm,ash"
+
+
+def test_null_handling(spark):
+    rows = [(i, None if i % 4 == 0 else f"s{i}", None if i % 6 == 0 else i / 2) for i in range(1, 25)]
+    df = spark.createDataFrame(rows, "id int, label string, weight double")
+    filled = [3 - (i % 4 == 0) - (i % 6 == 0) for i in range(1, 25)]
+    assert drop_nulls(df).count() == filled.count(3)
+    assert drop_nulls(df, thresh=2).count() == sum(n >= 2 for n in filled)
+    assert drop_nulls(df, subset=["label"]).count() == 18
+    assert fill_nulls(df, 0, ["weight"]).filter("weight = 0").count() == 4
 
 
 def test_promote_header(spark):

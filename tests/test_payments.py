@@ -100,11 +100,11 @@ def test_quantile_paths_agree(spark, folder):
     df = payments.payments(spark, folder)
     probs = {"q1": 0.25, "med": 0.5, "q3": 0.75}
     mem = {r.type: r for r in exact_quantiles(df, ["type"], "amount", probs).collect()}
-    srt = {r.type: r for r in exact_quantiles(df, ["type"], "amount", probs, in_memory_limit=0).collect()}
+    srt = {r.type: r for r in exact_quantiles(df, ["type"], "amount", probs, num_partitions=5).collect()}
     assert mem.keys() == srt.keys()
     for t in mem:
         assert mem[t].n == srt[t].n
         for k in probs:
             assert mem[t][k] == pytest.approx(srt[t][k], rel=1e-12)
-    overall = exact_quantiles(df, [], "amount", probs, in_memory_limit=0).first()
+    overall = exact_quantiles(df, [], "amount", probs, num_partitions=5).first()
     assert overall.n == df.filter("amount IS NOT NULL").count()
