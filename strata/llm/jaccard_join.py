@@ -58,25 +58,27 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & _VALUE, np.searchsorted(keys >> _BITS, np.arange(len(texts) + 1))
 
 
-def bands(sizes: np.ndarray, similarity: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For sets of these sizes: (which sets, band, partitions, most differences) for each kind of band.
+def bands(sizes: np.ndarray, similarity: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For sets of these sizes: (which sets, band, partitions) for each kind of band.
 
     Bands go from one power of two to the next; a second kind covers the pairs
     of sets with a power of two between them.
     """
-    share = (1 - similarity) / (1 + similarity)
     parts = lambda least: np.where(least > 64, least, 4096).astype(np.int64)
     power = np.frexp(np.maximum(sizes, 1))[1] - 1
     filled, low = np.flatnonzero(sizes > 0), 1 << power.astype(np.int64)
-    out = [(filled, 2 * power[filled], parts(low[filled]), np.floor(share * (4 * low[filled] - 2) + 1e-9))]
+    out = [(filled, 2 * power[filled], parts(low[filled]))]
     for step, near in ((0, sizes * similarity <= low), (1, sizes >= 2 * low * similarity)):
         rows = np.flatnonzero((sizes > 0) & near)
-        edge = low[rows] << step
-        out.append((rows, 2 * (power[rows] + step) + 1, parts(np.ceil(similarity * edge)),
-                    np.floor(share * edge * (1 + 1 / similarity) + 1e-9)))
+        out.append((rows, 2 * (power[rows] + step) + 1, parts(np.ceil(similarity * (low[rows] << step)))))
     return out
 
 
+def most_differences(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Between a set of each size and any similar one, which is at most ``1 / similarity`` times as large."""
+    return np.floor((1 - similarity) / (1 + similarity) * sizes * (1 + 1 / similarity) + 1e-9)
+
+
 def signatures(values: np.ndarray, first: np.ndarray, rows: np.ndarray, band: np.ndarray,
                parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One hash for the contents of every partition that a set fills, and how many each of ``rows`` has."""
@@ -106,7 +108,7 @@ def _summaries(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
                 sums = np.r_[np.uint64(0), np.cumsum(mix(values + np.uint64(salt << 50)))]
                 digests.append((sums[first[1:]] - sums[first[:-1]]).view(np.int64))
             few: list[list[int]] = [[] for _ in sizes]
-            for rows, band, parts, _ in bands(sizes, similarity):
+            for rows, band, parts in bands(sizes, similarity):
                 found, count = signatures(values, first, rows, band, parts)
                 for row, own in zip(rows.tolist(), np.split(found.view(np.int64), np.cumsum(count)[:-1])):
                     few[row] += (np.partition(own, _FEW)[:_FEW] if len(own) > _FEW else own).tolist()
@@ -159,11 +161,12 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
             sizes = np.diff(first)
             doc, label = (batch.column(c).to_numpy() for c in ("doc_id", "label"))
             owners, found = [], []
-            for rows, band, parts, most in bands(sizes, similarity):
+            for rows, band, parts in bands(sizes, similarity):
                 own, count = signatures(values, first, rows, band, parts)
                 head = np.zeros(len(rows), owner)
+                need = np.maximum(1, count - most_differences(sizes[rows], similarity))
                 for name, value in (("doc", doc[rows]), ("label", label[rows]), ("size", sizes[rows]), ("band", band),
-                                    ("need", np.maximum(1, count - most)), ("count", count)):
+                                    ("need", need), ("count", count)):
                     head[name] = value
                 owners.append(head)
                 found.append(own)
