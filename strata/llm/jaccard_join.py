@@ -64,7 +64,7 @@ def bands(sizes: np.ndarray, similarity: float) -> list[tuple[np.ndarray, np.nda
     Bands go from one power of two to the next; a second kind covers the pairs
     of sets with a power of two between them.
     """
-    parts = lambda least: np.where(least > 64, least, 4096).astype(np.int64)
+    parts = lambda least: np.where(least > 256, least, 4096).astype(np.int64)
     power = np.frexp(np.maximum(sizes, 1))[1] - 1
     filled, low = np.flatnonzero(sizes > 0), 1 << power.astype(np.int64)
     out = [(filled, 2 * power[filled], parts(low[filled]))]
