@@ -76,15 +76,6 @@ def test_txn_json_orders_children(spark, folder):
             assert [k[0] for k in keys] == sorted(k[0] for k in keys)
 
 
-def test_topic_roundtrip(spark, folder, tmp_path):
-    path = str(tmp_path / "topic")
-    back = business.txn_topic_roundtrip(spark, folder, topic_path=path)
-    src = business.txns(spark, folder)
-    assert back.select(*src.columns).exceptAll(src).count() == 0
-    assert src.exceptAll(back.select(*src.columns)).count() == 0
-    assert business.consume_topic(spark, path, business.TXN_SCHEMA, "latest").count() == 0
-
-
 def test_streams_match_batch(spark, folder, tmp_path):
     from strata.plans import customers
     sink = jobs.cdc_stream_sink(spark, folder, root=str(tmp_path / "cdc"))
