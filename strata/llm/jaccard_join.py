@@ -5,21 +5,23 @@ similar enough differ in at most k = (1 - s) / (1 + s) * (a + b) shingles.  The
 shingle domain is dealt into partitions, for each band of set sizes into its
 own number; k differences touch at most k partitions, so a set that fills f of
 them shares the whole contents of at least f - k with every similar set.  Each
-subset of the domain that a set fills is hashed into one signature.
+subset of the domain that a set fills is hashed into one signature.  For short
+texts each shingle is a partition, and (a + b - k) / 2 of them are shared.
 
 1. Equal sets are one from here on.
 2. Sets that share one of a few signatures with a smaller id are compared with
    it; this joins most groups of near copies at the cost of one comparison each.
 3. All signatures are matched, but only between documents not joined so far.
-   As f - k signatures must agree, a document needs that many, and may leave
-   out its f - k - 1 most frequent ones; passages that many documents share
-   drop out here.  What still shares a signature is compared word for word.
+   Each document's signatures are ordered from rare to frequent.  Two similar
+   documents have all they share from the first common one on, so both must
+   have enough left there; passages that many documents share drop out here.
+   What still shares a signature is compared word for word.
 
 A document's words are split at white space after lower-casing A-Z; shorter
 texts than a shingle are one shingle, and NULL and empty ones have none and are
 similar to nothing.  Repeated documents are equal sets.  No link is left out
-unless a hash fills fewer than k + 1 partitions, which for a document has a
-probability below one in a billion.
+unless a long text fills fewer than k + 1 partitions, which has a probability
+below one in a billion.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ from strata.sources.tables import read_table
 _BITS = np.uint64(48)
 _VALUE = np.uint64((1 << 48) - 1)
 _FEW = 8
+#: Short texts have fewer shingles than two to the power after this one.
+_SHORT = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,24 +65,19 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def bands(sizes: np.ndarray, similarity: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For sets of these sizes: (which sets, band, partitions) for each kind of band.
 
-    Bands go from one power of two to the next; a second kind covers the pairs
+    Short texts are one band, with 0 for a partition of each shingle.  Further
+    bands go from one power of two to the next; a second kind covers the pairs
     of sets with a power of two between them.
     """
-    parts = lambda least: np.where(least > 256, least, 4096).astype(np.int64)
-    power = np.frexp(np.maximum(sizes, 1))[1] - 1
-    filled, low = np.flatnonzero(sizes > 0), 1 << power.astype(np.int64)
-    out = [(filled, 2 * power[filled], parts(low[filled]))]
-    for step, near in ((0, sizes * similarity <= low), (1, sizes >= 2 * low * similarity)):
-        rows = np.flatnonzero((sizes > 0) & near)
-        out.append((rows, 2 * (power[rows] + step) + 1, parts(np.ceil(similarity * (low[rows] << step)))))
+    power = np.maximum(np.frexp(np.maximum(sizes, 1))[1] - 1, _SHORT).astype(np.int64)
+    filled, low = np.flatnonzero(sizes > 0), 1 << power
+    out = [(filled, 2 * power[filled], np.where(power > _SHORT, low, 0)[filled])]
+    for step, near in ((0, (power > _SHORT) & (sizes * similarity <= low)), (1, sizes >= 2 * low * similarity)):
+        rows = np.flatnonzero(near)
+        out.append((rows, 2 * (power[rows] + step) + 1, np.ceil(similarity * (low[rows] << step)).astype(np.int64)))
     return out
 
 
-def most_differences(sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Between a set of each size and any similar one, which is at most ``1 / similarity`` times as large."""
-    return np.floor((1 - similarity) / (1 + similarity) * sizes * (1 + 1 / similarity) + 1e-9)
-
-
 def signatures(values: np.ndarray, first: np.ndarray, rows: np.ndarray, band: np.ndarray,
                parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One hash for the contents of every partition that a set fills, and how many each of ``rows`` has."""
@@ -88,12 +87,13 @@ def signatures(values: np.ndarray, first: np.ndarray, rows: np.ndarray, band: np
     if not total:
         return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
     own = values[np.arange(total) + np.repeat(first[:-1][rows] - before, sizes)]
-    part = (own >> np.uint64(16)) * np.repeat(parts.astype(np.uint64), sizes) >> np.uint64(32)
+    parts = np.repeat(parts.astype(np.uint64), sizes)
+    part = np.where(parts == 0, own, (own >> np.uint64(16)) * parts >> np.uint64(32))
     new = np.r_[True, part[1:] != part[:-1]]
     new[before] = True
     start = np.flatnonzero(new)
     count = np.diff(np.searchsorted(start, np.r_[before, total]))
-    place = part[start] + (np.repeat(band, count).astype(np.uint64) << np.uint64(40))
+    place = part[start] + (np.repeat(band, count).astype(np.uint64) << _BITS)
     return mix(np.add.reduceat(mix(own), start) + mix(place)), count
 
 
@@ -152,7 +152,7 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
     batch and target task.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    owner = np.dtype([("doc", "<i8"), ("label", "<i8"), ("size", "<i4"), ("band", "<i4"), ("need", "<i4"),
+    owner = np.dtype([("doc", "<i8"), ("label", "<i8"), ("size", "<i4"), ("band", "<i4"), ("filled", "<i4"),
                       ("count", "<i4")])
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +164,8 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
             for rows, band, parts in bands(sizes, similarity):
                 own, count = signatures(values, first, rows, band, parts)
                 head = np.zeros(len(rows), owner)
-                need = np.maximum(1, count - most_differences(sizes[rows], similarity))
                 for name, value in (("doc", doc[rows]), ("label", label[rows]), ("size", sizes[rows]), ("band", band),
-                                    ("need", need), ("count", count)):
+                                    ("filled", count), ("count", count)):
                     head[name] = value
                 owners.append(head)
                 found.append(own)
@@ -199,11 +198,11 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
             own = owners[of[keep]]
             yield pa.RecordBatch.from_pydict({
                 "signature": found[keep].view(np.int64), "frequency": np.repeat(size, size)[keep],
-                **{c: own[c].astype(np.int64) for c in ("doc", "label", "size", "band", "need")}})
+                **{c: own[c].astype(np.int64) for c in ("doc", "label", "size", "band", "filled")}})
 
     sent = docs.mapInArrow(send, "task INT, owners BINARY, signatures BINARY").repartition(tasks, "task")
     return sent.mapInArrow(match, "signature LONG, frequency LONG, doc LONG, label LONG, size LONG, band LONG, "
-                                  "need LONG")
+                                  "filled LONG")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, doc_id: str = "doc_id",
@@ -226,13 +225,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     labels = (classes.select("id").join(groups, "id", "left")
               .select(F.col("id").alias("doc_id"), F.coalesce("component", "id").alias("label")).checkpoint())
     entries = _shared_signatures(docs.join(_small(labels), "doc_id"), shingle, similarity)
-    of_doc = Window.partitionBy("doc", "band")
-    kept = (entries.withColumn("n", F.count("*").over(of_doc)).filter("n >= need")
-            .withColumn("rank", F.row_number().over(of_doc.orderBy("frequency", "signature")))
-            .filter("rank <= n - need + 1").select("signature", "doc", "label", "size").checkpoint())
-    other = kept.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("doc", "label", "size")])
+    share, of_doc = round(similarity * 100), Window.partitionBy("doc", "band")
+    short = F.col("band") == 2 * _SHORT
+    need = F.when(short, F.ceil(F.col("size") * share / 100)).otherwise(
+        F.greatest(F.lit(1), F.col("filled") - F.floor(F.col("size") * (100 - share) / share)))
+    kept = (entries.withColumn("left", F.count("*").over(of_doc)).filter(F.col("left") >= need)
+            .withColumn("left", F.col("left") + 1 - F.row_number().over(of_doc.orderBy("frequency", "signature")))
+            .filter(F.col("left") >= need).drop("frequency").checkpoint())
+    other = kept.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("doc", "label", "size", "filled", "left")])
+    left, both = F.least("left", "left_b"), F.col("size") + F.col("size_b")
+    enough = F.when(short, left * (100 + share) >= both * share).otherwise(
+        (F.greatest("filled", "filled_b") - left) * (100 + share) <= both * (100 - share))
     second = (kept.join(other, "signature").filter("doc < doc_b AND label <> label_b")
-              .filter(_sizes_allow("size", "size_b", similarity))
+              .filter(_sizes_allow("size", "size_b", similarity) & enough)
               .select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct())
     links = links.union(similar(second, docs, shingle, similarity))
 

@@ -31,7 +31,7 @@ def made_up_documents(seed):
     rng = random.Random(seed)
     words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
     passage, texts = words(40), [None, "", " \n", "one", "ONE", "one two", "a b c d e", "a b c d", "a  b\tc d e"]
-    for size in (6, 11, 30, 63, 64, 70, 120, 130, 250, 256, 300, 600, 1100):
+    for size in (6, 11, 30, 63, 64, 70, 120, 130, 250, 256, 300, 515, 600, 1100):
         base = words(size)
         texts += [" ".join(base)] * 2
         for _ in range(7):
