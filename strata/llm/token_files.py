@@ -14,8 +14,8 @@ one.  Other columns aren't stored.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,7 +32,16 @@ from strata.sources.tables import read_table
 
 BLOCKS = ("part INT, block INT, doc_ids ARRAY<LONG>, n_tokens LONG, id_bytes INT, ids BINARY, "
           "low_bits INT, low BINARY, high BINARY, samples BINARY")
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+
+
+def fold_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes with letters up to U+00FF in lower case, and which bytes belong to such letters."""
+    # Letters from U+00C0 on are C3 and a second byte; 97 and B7 are the signs for times and divided by.
+    first = (data == 0xC3) & ~np.isin(np.r_[data[1:], np.uint8(0)], [0x97, 0xB7])
+    second = np.r_[False, first[:-1]]
+    upper = (data >= 65) & (data <= 90)
+    letter = upper | (data >= 97) & (data <= 122) | first | second
+    return np.where(upper | second & (data <= 0x9E), data + np.uint8(32), data), letter
 
 
 class TextEncoder:
@@ -40,10 +49,11 @@ class TextEncoder:
 
     ``by_word`` is for tokenizers that drop white space, ignore case and mark
     the last piece of a word with ``</w>``: there a text's ids are those of its
-    words in a row, and each distinct word is encoded once per worker.
+    words in a row, and each distinct word is encoded once, until there are
+    more than ``cache_size``.
     """
 
-    def __init__(self, path: str, by_word: bool, cache_size: int = 600_000):
+    def __init__(self, path: str, by_word: bool, cache_size: int = 2_000_000):
         self.full, self.by_word, self.cache_size = Tokenizer.from_file(path), by_word, cache_size
         if by_word:
             self.plain = Tokenizer(self.full.model)
@@ -52,8 +62,12 @@ class TextEncoder:
             vocabulary = self.full.get_vocab()
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        # The ids, as packed 32-bit numbers, of words as they stand in texts (bytes) and of their parts (str).
-        self.known: dict[bytes | str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words: their hashes in ascending order, and where in ``ids`` theirs begin and how many they are."""
+        self.hash, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
@@ -66,36 +80,54 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
         start, end = word_spans((data != 32) & (data != 10), offsets)
-        _, at, word = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        words = [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())]
-        if len(self.known) > self.cache_size:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self._ids([w.decode() for w in new])))
-        ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        size, before = sizes[word], (np.cumsum(sizes) - sizes)[word]
+        if not len(start):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        folded, letter = fold_letters(data)
+        others = np.r_[0, np.cumsum(~letter)]
+        # A full stop or comma after letters is a word of its own.
+        last = end - 1
+        marked = np.flatnonzero((last > start) & np.isin(data[last], [44, 46]) & (others[last] == others[start]))
+        start, end = np.insert(start, marked + 1, last[marked]), np.insert(end, marked, last[marked])
+
+        found, at, word = np.unique(hash_spans(folded, start, end), return_index=True, return_inverse=True)
+        if len(self.hash) > self.cache_size:
+            self._forget()
+        new = ~np.isin(found, self.hash, assume_unique=True)
+        a, b = start[at[new]], end[at[new]]
+        self._learn(found[new], data, folded, a, b, others[a] == others[b])
+        place = np.searchsorted(self.hash, found)
+        size = self.size[place][word]
         done = np.r_[0, np.cumsum(size)]
-        out = flat[np.arange(done[-1]) + np.repeat(before - done[:-1], size)] if len(word) else flat
-        return out, np.diff(done[np.searchsorted(start, offsets)])
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word; a full stop or comma after letters is a word of its own."""
-        split = [(w[:-1].lower(), w[-1]) if w[-1] in ".," and _LETTERS(w[:-1]) else
-                 (w.lower() if _LETTERS(w) else w, "") for w in words]
-        new = {w for pair in split for w in pair if w and w not in self.known}
-        letters = [w for w in new if _LETTERS(w)]
-        if letters:
-            ids = np.array(self.plain.encode(" ".join(letters), add_special_tokens=False).ids, np.uint32)
-            cuts, ids, a = (np.flatnonzero(self.ends_word[ids]) + 1) * 4, ids.tobytes(), 0
-            for w, b in zip(letters, cuts.tolist(), strict=True):
-                self.known[w], a = ids[a:b], b
-        others = [w for w in new if not _LETTERS(w)]
-        for w, x in zip(others, self.full.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[w] = np.array(x.ids, np.uint32).tobytes()
-        return [self.known[w] + self.known[mark] if mark else self.known[w] for w, mark in split]
+        ids = self.ids[np.arange(done[-1]) + np.repeat(self.first[place][word] - done[:-1], size)]
+        return ids, np.diff(done[np.searchsorted(start, offsets)])
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, folded: np.ndarray, start: np.ndarray, end: np.ndarray,
+               letters: np.ndarray) -> None:
+        """Encode new words: those of letters all at once, in one text, and the others one by one."""
+        size, first, ids = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64), [self.ids]
+        if letters.any():
+            length = (end - start)[letters] + 1
+            stop = np.cumsum(length)
+            text = np.r_[folded, np.uint8(32)][np.arange(stop[-1]) + np.repeat(start[letters] - stop + length, length)]
+            text[stop - 1] = 32
+            ids.append(np.array(self.plain.encode_batch_fast([text.tobytes().decode()], add_special_tokens=False)[0].ids,
+                                np.uint32))
+            size[letters] = np.diff(np.flatnonzero(self.ends_word[ids[-1]]), prepend=-1)
+        others = [data[a:b].tobytes().decode() for a, b in zip(start[~letters], end[~letters])]
+        found = [x.ids for x in self.full.encode_batch_fast(others, add_special_tokens=False)]
+        size[~letters] = [len(x) for x in found]
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        order = np.r_[np.flatnonzero(letters), np.flatnonzero(~letters)]
+        first[order] = len(self.ids) + np.cumsum(size[order]) - size[order]
+        place = np.searchsorted(self.hash, hashes)
+        self.hash, self.ids = np.insert(self.hash, place, hashes), np.concatenate(ids)
+        self.first, self.size = np.insert(self.first, place, first), np.insert(self.size, place, size)
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, by_word: bool) -> TextEncoder:
+    """One for all tasks of a worker."""
+    return TextEncoder(path, by_word)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, by_word: bool = False,
@@ -104,7 +136,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     id_type = "<u2" if max(end_id, Tokenizer.from_file(tokenizer).get_vocab_size()) < 1 << 16 else "<u4"
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer, by_word), TaskContext.get().partitionId()
+        encoder, part = _encoder(tokenizer, by_word), TaskContext.get().partitionId()
         for k, batch in enumerate(in_slices(batches, "text")):
             ids, sizes = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), end_id).astype(id_type)
