@@ -178,6 +178,17 @@ def sales_resample(spark: SparkSession, folder: str, grains=("week", "month")) -
     return out
 
 
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and total of sales on each day on which something was sold."""
+    return sales_resample(spark, folder, ("day",))
+
+
+DAILY_SALES_SQL = """
+SELECT 'day' AS grain, purchase_date AS period_end, count(*) AS n_sales, sum(total) AS sum_total
+FROM (SELECT DISTINCT * FROM dealer_sales) GROUP BY 2
+"""
+
+
 SALES_RESAMPLE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM dealer_sales),
 w AS (SELECT CAST(purchase_date + CAST((8 - isodow(purchase_date)) % 7 AS INTEGER) AS DATE) AS period_end, total FROM d),

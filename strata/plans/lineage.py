@@ -222,6 +222,13 @@ def documentation_coverage(spark: SparkSession, folder: str) -> DataFrame:
                       F.round(F.try_divide(100.0 * F.col("n_described"), F.col("n_models")), 2).alias("pct"))
 
 
+def undocumented_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The models without a description, for their owners to write one."""
+    nodes = enabled_nodes(raw_nodes(spark, folder))
+    return nodes.filter((F.col("resource_type") == "model") & ~F.col("is_described")).select(
+        "resource_id", "resource_name", F.col("layer").alias("model_type"))
+
+
 def test_coverage(spark: SparkSession, folder: str) -> DataFrame:
     nodes = enabled_nodes(raw_nodes(spark, folder))
     models = nodes.filter(F.col("resource_type") == "model").select("resource_id", "layer")

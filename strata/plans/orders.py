@@ -1,5 +1,6 @@
-"""Order marts over the shared order tables: a customer RFM mart and a
-snowflake sales mart (line -> order -> customer -> nation -> region).
+"""Order marts over the shared order tables: a customer RFM mart, a snowflake
+sales mart (line -> order -> customer -> nation -> region), shipping times and
+order value metrics.
 """
 
 from __future__ import annotations
@@ -7,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import exact_sum
+from strata.functions.dates import datediff, last_day_of
+from strata.functions.numeric import EXACT, exact_sum
 from strata.operators.marts import rfm
 from strata.sources.tables import read_table
 
@@ -65,3 +67,49 @@ FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON
 LEFT JOIN nation ON c_nationkey = n_nationkey LEFT JOIN region ON n_regionkey = r_regionkey
 GROUP BY 1, 2, 3
 """
+
+
+def shipping_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the calendar boundaries crossed from the order to its last shipment."""
+    shipped = read_table(spark, folder, "lineitem").groupBy("l_orderkey").agg(F.max("l_shipdate").alias("last_ship"))
+    orders = read_table(spark, folder, "orders").select("o_orderkey", "o_orderdate")
+    return orders.join(shipped, F.col("o_orderkey") == F.col("l_orderkey"), "left").select(
+        "o_orderkey", "last_ship", last_day_of("o_orderdate", "quarter").cast("date").alias("quarter_end"),
+        *[datediff("o_orderdate", "last_ship", part).cast("int").alias(f"{part}s")
+          for part in ("day", "week", "month", "quarter", "year")])
+
+
+SHIPPING_SPANS_SQL = """
+SELECT o_orderkey, last_ship,
+       CAST(date_trunc('quarter', o_orderdate) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end,
+       date_diff('day', a, b) AS days, date_diff('month', a, b) AS months,
+       date_diff('day', date_trunc('week', a + 1), date_trunc('week', b + 1)) // 7 AS weeks,
+       date_diff('quarter', a, b) AS quarters, date_diff('year', a, b) AS years
+FROM (SELECT o_orderkey, o_orderdate, last_ship, CAST(o_orderdate AS DATE) AS a, CAST(last_ship AS DATE) AS b
+      FROM orders LEFT JOIN (SELECT l_orderkey, max(l_shipdate) AS last_ship FROM lineitem GROUP BY 1)
+      ON o_orderkey = l_orderkey)
+"""
+
+
+def order_value_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, revenue and average value of finished orders per period and priority, for five period lengths."""
+    day = F.to_date("o_orderdate")
+    daily = (read_table(spark, folder, "orders").filter("o_orderstatus = 'F' AND o_orderdate IS NOT NULL")
+             .groupBy(day.alias("day"), F.col("o_orderpriority").alias("order_priority"))
+             .agg(F.count("*").alias("n"), F.sum(F.col("o_totalprice").cast(EXACT)).alias("revenue")))
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"),
+                                 (F.col("day") if grain == "day" else F.trunc("day", grain)).alias("period_start"))
+                        for grain in ("day", "week", "month", "quarter", "year")])
+    return (daily.select(F.inline(periods), "order_priority", "n", "revenue")
+            .groupBy("grain", "period_start", "order_priority")
+            .agg(F.sum("n").alias("count_orders"), F.sum("revenue").cast("double").alias("sum_order_revenue"))
+            .withColumn("average_order_value", F.col("sum_order_revenue") / F.col("count_orders")))
+
+
+ORDER_VALUE_METRICS_SQL = """
+SELECT grain, CAST(date_trunc(grain, o_orderdate) AS DATE) AS period_start, o_orderpriority AS order_priority,
+       count(*) AS count_orders, CAST(sum(CAST(o_totalprice AS DECIMAL(38,12))) AS DOUBLE) AS sum_order_revenue,
+       CAST(sum(CAST(o_totalprice AS DECIMAL(38,12))) AS DOUBLE) / count(*) AS average_order_value
+FROM orders, (SELECT unnest(['day', 'week', 'month', 'quarter', 'year']) AS grain)
+WHERE o_orderstatus = 'F' AND o_orderdate IS NOT NULL GROUP BY 1, 2, 3
+"""

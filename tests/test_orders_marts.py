@@ -2,7 +2,7 @@ import pytest
 
 from strata.operators.marts import metric
 from strata.operators.stats import flag_rate
-from strata.plans import dealer, orders, payments
+from strata.plans import dealer, lineage, orders, payments
 from strata.sources.tables import read_table
 from tests.conftest import assert_same
 
@@ -11,6 +11,20 @@ def test_rfm_mart(spark, folder):
     assert_same(orders.customer_rfm_mart(spark, folder), folder, orders.CUSTOMER_RFM_MART_SQL)
 
 
+@pytest.mark.parametrize("job,sql", [(orders.shipping_spans, orders.SHIPPING_SPANS_SQL),
+                                     (orders.order_value_metrics, orders.ORDER_VALUE_METRICS_SQL),
+                                     (dealer.daily_sales, dealer.DAILY_SALES_SQL)])
+def test_spans_and_metrics(spark, folder, job, sql):
+    assert_same(job(spark, folder), folder, sql)
+
+
+def test_undocumented_models_are_those_the_coverage_lacks(spark, folder):
+    missing = {r.model_type: r["count"] for r in
+               lineage.undocumented_models(spark, folder).groupBy("model_type").count().collect()}
+    for r in lineage.documentation_coverage(spark, folder).filter("layer <> 'all'").collect():
+        assert missing.get(r.layer, 0) == r.n_models - r.n_described
+
+
 def test_sales_mart_and_fanout(spark, folder):
     assert_same(orders.order_sales_mart(spark, folder), folder, orders.ORDER_SALES_MART_SQL)
     lines = read_table(spark, folder, "lineitem")
