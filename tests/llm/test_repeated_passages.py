@@ -35,13 +35,22 @@ def test_shared_passages_are_found(spark, length):
     found = repeated_passages(docs, length).collect()
     got = {(r.doc_id, i) for r in found for i in range(r.start, r.end)}
     want = expected(rows, length)
-    assert got <= want
-    # Next to a passage, two texts may share a further word by chance that their neighbours in the sort don't have.
-    assert all({(d, i - 2), (d, i - 1), (d, i + 1), (d, i + 2)} & got for d, i in want - got)
-    assert len(want - got) < len(want) / 1000
+    assert got == want
     assert all(r.other_doc_id != r.doc_id and r.n_words == r.end - r.start >= length for r in found)
 
 
+def test_passages_that_end_in_a_common_line(spark):
+    rng = random.Random(2)
+    words = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    texts, line = [], words(20)
+    for _ in range(60):
+        passage = words(35) + line
+        texts += [words(30) + passage + words(30) for _ in range(2)] + [words(60) + line + words(40)]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {(r.doc_id, i) for r in found for i in range(r.start, r.end)} == expected(rows, 50)
+
+
 def test_minimisers_are_the_smallest_of_each_run():
     values = np.random.default_rng(0).integers(0, 1 << 62, 200).astype(np.uint64)
     for window in (1, 2, 7, 64):
