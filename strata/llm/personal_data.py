@@ -1,13 +1,13 @@
 """Find and remove personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  Words can reveal them, too: one that stands next to the same address
-in several texts, and hardly anywhere else, identifies its owner.  How much of
+pattern.  Words can reveal them, too: one that stands in several texts with the
+same address, and hardly anywhere else, identifies its owner.  How much of
 an entity e a term t reveals is measured on the whole corpus as
 
     PMI(e; t) / IC(e) = log(n_et N / (n_e n_t)) / log(N / n_e)
 
-with n the numbers of distinct texts: 1 if t only occurs near e, about 0 for
+with n the numbers of distinct texts: 1 if t only occurs with e, about 0 for
 common words.  Terms above ``remove_at`` are removed everywhere, those above
 ``generalise_at`` are replaced by a general mark.  Copies of a text count once,
 and ``support`` texts must show the pair, so words of a single text are left
@@ -88,16 +88,6 @@ def pattern_spans(text: Column) -> Column:
                                    for i, kind in enumerate(KINDS)]))
 
 
-def _near_terms(text: Column, span: Column, reach: int) -> Column:
-    """The distinct whole words within ``reach`` characters of a span."""
-    begin = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.substring(text, begin + 1, span["start"] - begin)
-    after = F.substring(text, span["end"] + 1, F.lit(reach))
-    whole = F.concat_ws(" ", F.when(begin > 0, F.regexp_replace(before, r"^\S*", "")).otherwise(before),
-                        F.when(F.length(after) == reach, F.regexp_replace(after, r"\S*+$", "")).otherwise(after))
-    return _terms(whole)
-
-
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0)))
 
@@ -105,24 +95,34 @@ def _terms(text: Column) -> Column:
 def revealing_terms(found: DataFrame, texts: DataFrame, support: int, generalise_at: float) -> DataFrame:
     """(``term``, ``disclosure``): terms that reveal some entity to more than ``generalise_at``.
 
-    ``found`` has ``text_id`` and ``near``, the entities of a text with the
-    terms next to them; ``texts`` has ``text_id`` and ``text``.
+    ``found`` has ``text_id`` and ``entities``, those of a text; ``texts`` has
+    ``text_id`` and ``text``.
     """
-    near = found.select("text_id", F.explode("near").alias("n")).select("text_id", "n.entity", "n.terms")
-    entities = near.select("text_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_e"))
-    pairs = (near.join(entities.filter(F.col("n_e") >= support), "entity")
-             .select("text_id", "entity", "n_e", F.explode("terms").alias("term")).distinct()
-             .groupBy("entity", "n_e", "term").agg(F.count("*").alias("n_et")).filter(F.col("n_et") >= support))
-    terms = (texts.select("text_id", F.explode(_terms(F.col("text"))).alias("term"))
-             .join(pairs.select("term").distinct(), "term", "left_semi").distinct()
-             .groupBy("term").agg(F.count("*").alias("n_t")))
-    total = F.broadcast(found.select("text_id").distinct().agg(F.count("*").alias("n")))
+    copies = found.groupBy("text_id").agg(F.count("*").alias("copies"))
+    total = F.broadcast(copies.agg(F.count("*").alias("n")))
+    held = found.select("text_id", F.explode("entities").alias("entity")).distinct()
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_e")).filter(F.col("n_e") >= support)
+    # No term of more texts than this can reveal an entity of n_e texts, even if it is in all of these.
+    most = F.col("n") * F.pow(F.col("n_e") / F.col("n"), F.lit(generalise_at)) * (1 + 1e-9)
+    held = held.join(entities.crossJoin(total).filter("n > n_e").withColumn("most", most), "entity").checkpoint()
+
+    # Each of several copies counts as its part of one text.
+    shares = copies.filter("copies > 1").select("text_id", (1 / F.col("copies")).alias("share"))
+    terms = (texts.join(shares, "text_id", "left")
+             .select(F.coalesce("share", F.lit(1.0)).alias("share"), F.explode(_terms(F.col("text"))).alias("term"))
+             .groupBy("term").agg(F.round(F.sum("share")).cast("long").alias("n_t")))
+    terms = terms.crossJoin(F.broadcast(held.agg(F.max("most").alias("_most")))).filter(
+        (F.col("n_t") >= support) & (F.col("n_t") <= F.col("_most"))).drop("_most")
+    inside = (texts.join(held.select("text_id").distinct(), "text_id", "left_semi")
+              .select("text_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term").distinct())
+    pairs = (held.join(inside, "text_id").filter(F.col("n_t") <= F.col("most"))
+             .groupBy("entity", "n_e", "n", "term", "n_t").agg(F.count("*").alias("n_et"))
+             .filter(F.col("n_et") >= support))
     share = F.log(F.col("n_et") * F.col("n") / (F.col("n_e") * F.col("n_t"))) / F.log(F.col("n") / F.col("n_e"))
-    return (pairs.join(terms, "term").crossJoin(total).filter("n > n_e").groupBy("term")
-            .agg(F.max(share).alias("disclosure")).filter(F.col("disclosure") >= generalise_at))
+    return pairs.groupBy("term").agg(F.max(share).alias("disclosure")).filter(F.col("disclosure") >= generalise_at)
 
 
-def find_personal_data(docs: DataFrame, support: int = 3, reach: int = 80, generalise_at: float = 0.9,
+def find_personal_data(docs: DataFrame, support: int = 3, generalise_at: float = 0.9,
                        remove_at: float = 0.95) -> DataFrame:
     """(``doc_id``, ``text_id``, ``base``, ``spans``) of each document.
 
@@ -133,8 +133,8 @@ def find_personal_data(docs: DataFrame, support: int = 3, reach: int = 80, gener
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
     text = F.col("text")
     entity = lambda s: F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
-    near = F.transform("base", lambda s: F.struct(entity(s).alias("entity"), _near_terms(text, s, reach).alias("terms")))
-    found = (docs.withColumn("base", pattern_spans(text)).select("doc_id", "text_id", "base", near.alias("near"))
+    found = (docs.withColumn("base", pattern_spans(text))
+             .select("doc_id", "text_id", "base", F.array_distinct(F.transform("base", entity)).alias("entities"))
              .checkpoint())
 
     terms = revealing_terms(found, docs, support, generalise_at).checkpoint()

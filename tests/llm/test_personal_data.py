@@ -66,6 +66,15 @@ def test_terms_that_reveal_an_address_go(spark):
     assert all(clean[d] == text for d, text, _ in rows if d >= 20)
 
 
+def test_terms_far_from_the_address_go(spark):
+    # Made up: a nickname opens the texts that the address closes.
+    filler = "the weather today is fine and a friend wrote about noon from there " * 4
+    rows = [(i, f"Zorblax {i} {filler}z@example.com") for i in range(5)] + [(i, f"{filler}{i}") for i in range(20, 200)]
+    rows += [(5, rows[0][1])]
+    clean = {r.doc_id: r.sanitised for r in sanitise(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()}
+    assert clean[0] == clean[5] == f" 0 {filler}[email]" and clean[20] == rows[5][1]
+
+
 def test_empty_table(spark, tmp_path):
     folder = table_folder(spark, tmp_path, documents=([], "doc_id LONG, text STRING"))
     assert document_personal_data(spark, folder).count() == 0
