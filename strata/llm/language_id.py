@@ -118,13 +118,25 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(inside, _CLASS[data[np.where(inside, at, 0)]] if len(data) else 0, 0), text, length
 
 
+def add_noise(windows: np.ndarray, labels: np.ndarray, languages: list[str],
+              rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Each window once more with its bytes in random order, labelled as a further language ``und``."""
+    order = np.argsort(rng.random(windows.shape) + (windows == 0), axis=1)
+    return (np.concatenate([windows, np.take_along_axis(windows, order, 1)]),
+            np.r_[labels, np.full(len(labels), len(languages))], [*languages, UNKNOWN])
+
+
 def has_letters(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-          per_language: int = 400, per_text: int = 4, seed: int = 7) -> ByteNetwork | None:
-    """Fit a network on a bounded, repeatable sample of labelled texts; None without any."""
+          per_language: int = 400, per_text: int = 4, seed: int = 7,
+          with_noise: bool = False) -> ByteNetwork | None:
+    """Fit a network on a bounded, repeatable sample of labelled texts; None without any.
+
+    ``with_noise`` adds ``und`` as a language, learnt from the same texts with their bytes in random order.
+    """
     labelled = docs.filter(F.col(lang).isNotNull() & has_letters(F.col(text)))
     room = F.greatest(F.length(text) - WINDOW, F.lit(0))
     pieces = F.array(*[F.substring(F.col(text), (room * i / max(1, per_text - 1)).cast("int") + 1, F.lit(WINDOW))
@@ -139,6 +151,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     windows, source, _ = cut_windows(pa.array([r.piece for r in rows]))
     labels = np.array([languages.index(r.lang) for r in rows])[source]
     rng = np.random.default_rng(seed)
+    if with_noise:
+        windows, labels, languages = add_noise(windows, labels, languages, rng)
     network = ByteNetwork.new(languages, rng)
     network.fit(windows, labels, rng)
     return network
@@ -183,6 +197,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in some language, by a network trained on the labelled ones."""
-    network = train(docs)
-    return docs.filter(predict_language(F.col("text"), network)["lang"] != UNKNOWN)
+    """The documents with letters, but without those that a network takes for random letters.
+
+    It learns from three quarters of the labelled documents.  The others show
+    how high clean texts can score as noise; only texts well above that go.
+    Without labelled documents, all texts with letters stay.
+    A language that no labelled text is in can look like noise, too.
+    """
+    letters, held_out = has_letters(F.col("text")), F.coalesce(_held_out(), F.lit(False))
+    network = train(docs.filter(~held_out), with_noise=True)
+    if network is None:
+        return docs.filter(letters)
+    found = predict_language(F.col("text"), network)
+    noise = F.when(found["lang"] == UNKNOWN, found["score"]).otherwise(0.0)
+    clean = docs.filter(held_out & F.col("lang").isNotNull() & letters).agg(F.max(noise)).first()[0] or 0.0
+    return docs.filter(letters & (noise <= (1 + clean) / 2))

@@ -36,9 +36,17 @@ def test_unknown_languages_go(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(60), 903}
 
 
+def test_random_letters_go(spark):
+    # Made up: the letters of the clean documents in random order.
+    rng, rows = random.Random(4), made_up_documents()
+    noise = [(1000 + i, "".join(rng.sample(text, len(text))), None) for i, text, _ in rows[:40] if len(text) > 500]
+    kept = {r.doc_id for r in keep_known_languages(spark.createDataFrame(rows + noise, SCHEMA)).collect()}
+    assert len(noise) > 20 and kept == {*range(240), 903}
+
+
 def test_without_labels_or_rows(spark, tmp_path):
     rows = [(1, "some words", None), (2, None, None)]
-    assert keep_known_languages(spark.createDataFrame(rows, SCHEMA)).count() == 0
+    assert [r.doc_id for r in keep_known_languages(spark.createDataFrame(rows, SCHEMA)).collect()] == [1]
     folder = table_folder(spark, tmp_path, documents=([], SCHEMA))
     assert document_languages(spark, folder).count() == 0
 
