@@ -7,11 +7,16 @@ neighbours are likely neighbours, until few links change.  A query begins at
 its own place in the graph and follows the links of the nearest vectors found,
 as long as that brings up nearer ones.
 
+How many of them it has to follow depends on the number of vectors and on how
+they lie.  So a sample of the queries is compared with all vectors first, and
+the search is widened until it finds nearly all of their true neighbours.
+
 Every step is a join or grouping in Spark with small blocks of numpy work, and
 every list is bounded: a vector that very many others link to keeps its nearest
-links.  For this work vectors are rounded to one byte per component; a further
-component makes up for their length, so that the largest inner product is the
-smallest distance.  Final scores come from the original vectors.
+links.  For this work vectors are rounded to one byte per component, each on
+its own scale, so that one long vector does not blur the others.  In the graph a
+further component makes up for their length, so that the largest inner product
+is the smallest distance.  Final scores come from the original vectors.
 
 Equal vectors are one node of the graph and come apart again in the results.
 Vectors that are NULL, zero, of an unusual length, or hold a NULL or non-finite
@@ -31,9 +36,8 @@ from pyspark.sql import functions as F
 from strata.session import ensure_checkpoint_dir
 from strata.sources.tables import read_table
 
-# Nearest first: the negated similarity of the rounded vectors, an exact integer, and then the id.
-LINKS = "ARRAY<STRUCT<far: INT, id: LONG>>"
-_LINKS = pa.list_(pa.struct({"far": pa.int32(), "id": pa.int64()}))
+# Nearest first, and then by id.
+LINKS = "ARRAY<STRUCT<far: FLOAT, id: LONG>>"
 
 
 def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -54,20 +58,33 @@ def _matrix(column: pa.Array, dtype: str) -> np.ndarray:
 
 
 def rounded(vector: Column, longest: float) -> Column:
-    """One byte per component, after the one that fills the vector up to the longest."""
+    """One byte per component, then the scale of these and the squared length, where the longest vector has length 1."""
     @F.arrow_udf("binary")
     def pack(column: pa.Array) -> pa.Array:
         if not len(column):
             return pa.array([], pa.binary())
-        x = _matrix(column, "f8") / longest
-        fill = np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1, keepdims=True)))
-        # Components of long vectors are small; powers of two keep all in the range of a byte.
-        scale = 127 * 2.0 ** np.floor(np.log2(np.sqrt(x.shape[1]) / 4)) if x.shape[1] > 16 else 127
-        return pa.array(list(map(bytes, np.rint(np.c_[fill, x] * scale).clip(-127, 127).astype(np.int8))), pa.binary())
+        x = _matrix(column, "f8")
+        peak = np.abs(x).max(axis=1, keepdims=True)
+        sides = np.c_[peak / longest / 127, ((x / longest) ** 2).sum(axis=1)].astype("<f4").view(np.int8)
+        return pa.array(list(map(bytes, np.c_[np.rint(x / peak * 127).astype(np.int8), sides])), pa.binary())
 
     return pack(vector)
 
 
+def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Components, whose products are exact integers, scales and squared lengths of packed rows."""
+    scale, square = np.ascontiguousarray(packed[:, -8:]).view("<f4").T
+    return packed[:, :-8].astype(np.float32), scale, square
+
+
+def _distances(x: np.ndarray, scale: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """Half the squared distances between all rows of each matrix, after they are filled up to the same length."""
+    fill = np.sqrt(np.maximum(0, 1 - square))
+    across = lambda values, join: join(values[..., :, None], values[..., None, :])
+    return (across(square, np.add) / 2 + across(fill, np.subtract) ** 2 / 2
+            - (x @ np.swapaxes(x, -1, -2)) * across(scale, np.multiply))
+
+
 def _nearest(far: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k smallest of each row."""
     if far.shape[1] > k:
@@ -78,7 +95,7 @@ def _nearest(far: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 def _as_links(far: np.ndarray, ids: np.ndarray, keep: np.ndarray) -> pa.Array:
     offsets = np.r_[0, np.cumsum(keep.sum(axis=1))].astype(np.int32)
-    links = pa.StructArray.from_arrays([pa.array(far[keep].astype(np.int32)), pa.array(ids[keep].astype(np.int64))],
+    links = pa.StructArray.from_arrays([pa.array(far[keep].astype(np.float32)), pa.array(ids[keep].astype(np.int64))],
                                        ["far", "id"])
     return pa.ListArray.from_arrays(pa.array(offsets), links)
 
@@ -92,8 +109,7 @@ def _first_links(nodes: DataFrame, degree: int, block: int, rounds: int) -> Data
     blocks = max(1, nodes.count() // block)
 
     def link(table: pa.Table) -> pa.Table:
-        ids, x = table["node"].to_numpy(), _matrix(table["v"].combine_chunks(), "i1").astype(np.float32)
-        far = -(x @ x.T)
+        ids, far = table["node"].to_numpy(), _distances(*_unpack(_matrix(table["v"].combine_chunks(), "i1")))
         np.fill_diagonal(far, np.inf)
         far, near = _nearest(far, np.broadcast_to(ids, far.shape), degree)
         return pa.table({"node": ids, "links": _as_links(np.where(np.isinf(far), 0, far), near, ~np.isinf(far))})
@@ -121,11 +137,14 @@ def _compare_neighbours(around: DataFrame, new_links: int) -> DataFrame:
                 flat, sizes = near.flatten(), np.diff(near.offsets.to_numpy())
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                x = _matrix(flat.field("v"), "i1")
                 ids = np.full((len(sizes), sizes.max()), -1)
-                worst, v = np.full(ids.shape, -np.inf, np.float32), np.zeros((*ids.shape, x.shape[1]), np.float32)
-                ids[row, place], worst[row, place], v[row, place] = flat.field("id"), flat.field("worst"), x
-                far = -(v @ v.transpose(0, 2, 1))
+                worst = np.full(ids.shape, -np.inf, np.float32)
+                ids[row, place], worst[row, place] = flat.field("id"), flat.field("worst")
+                vectors = []
+                for part in _unpack(_matrix(flat.field("v"), "i1")):
+                    vectors.append(np.zeros((*ids.shape, *part.shape[1:]), np.float32))
+                    vectors[-1][row, place] = part
+                far = _distances(*vectors)
                 real = np.zeros(ids.shape, bool)
                 real[row, place] = True
                 far[~(real[:, None, :] & real[:, :, None])] = np.inf
@@ -141,12 +160,12 @@ def _compare_neighbours(around: DataFrame, new_links: int) -> DataFrame:
     return around.select("near").mapInArrow(compare, f"node LONG, links {LINKS}")
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = 32, new_links: int = 6, settled: float = 0.25,
+def neighbour_graph(nodes: DataFrame, degree: int = 32, new_links: int = 6, settled: float = 0.05,
                     block: int = 1024, rounds: int = 4) -> DataFrame:
     """(``node``, ``links``) by NN-descent, until a step changes less than a ``settled`` share of all links."""
     graph = _first_links(nodes, degree, block, rounds).checkpoint()
     while True:
-        worst = F.when(F.size("links") < degree, F.lit(2**31 - 1)).otherwise(F.element_at("links", -1)["far"])
+        worst = F.when(F.size("links") < degree, F.lit(float("inf")).cast("float")).otherwise(F.element_at("links", -1)["far"])
         members = nodes.join(graph.select("node", worst.alias("worst")), "node")
         around = (_both_ways(graph, degree).select(F.col("node").alias("of"), F.col("id").alias("node"))
                   .join(members, "node").groupBy("of")
@@ -168,16 +187,15 @@ def _follow(frontier: DataFrame, around: DataFrame, width: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
-                queries = _matrix(batch.column("q"), "i1").astype(np.float32)
-                queries[:, 0] = 0  # Only vectors that are searched are filled up.
+                queries = _unpack(_matrix(batch.column("q"), "i1"))[0]
                 near = batch.column("ids")
                 sizes = np.diff(near.offsets.to_numpy())
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                x = np.frombuffer(b"".join(batch.column("vs").to_pylist()), np.int8).reshape(len(row), -1)
+                x, scale, _ = _unpack(np.frombuffer(b"".join(batch.column("vs").to_pylist()), np.int8).reshape(len(row), -1))
                 ids, far = np.zeros((len(sizes), sizes.max()), np.int64), np.full((len(sizes), sizes.max()), np.inf)
                 ids[row, place] = near.flatten().to_numpy()
-                far[row, place] = -np.einsum("ij,ij->i", x.astype(np.float32), queries[row])
+                far[row, place] = -np.einsum("ij,ij->i", x, queries[row]) * scale
                 far, ids = _nearest(far, ids, width)
                 keep = ~np.isinf(far)
                 yield pa.RecordBatch.from_arrays([batch.column("query"), _as_links(np.where(keep, far, 0), ids, keep)],
@@ -187,18 +205,22 @@ def _follow(frontier: DataFrame, around: DataFrame, width: int) -> DataFrame:
             .mapInArrow(score, f"query LONG, links {LINKS}"))
 
 
-def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = 160, degree: int = 32) -> DataFrame:
+def neighbourhoods(graph: DataFrame, nodes: DataFrame, degree: int = 32) -> DataFrame:
+    """(``node``, ``ids``, ``vs``): the vectors linked with each node."""
+    return (_both_ways(graph, degree).select(F.col("node").alias("of"), F.col("id").alias("node")).join(nodes, "node")
+            .groupBy("of").agg(F.sort_array(F.collect_list(F.struct("node", "v"))).alias("near"))
+            .select(F.col("of").alias("node"), F.col("near.node").alias("ids"),
+                    F.aggregate("near.v", F.lit(b""), lambda a, v: F.concat(a, v)).alias("vs")))
+
+
+def search_graph(around: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
     """(``query``, ``links``): greedy search from the node of each query (``query``, ``node``, ``q``).
 
     ``q`` is the rounded query vector.  A step follows all nodes among the best
     ``beam`` that were not followed yet; the search ends when there are none.
     """
-    around = (_both_ways(graph, degree).select(F.col("node").alias("of"), F.col("id").alias("node")).join(nodes, "node")
-              .groupBy("of").agg(F.sort_array(F.collect_list(F.struct("node", "v"))).alias("near"))
-              .select(F.col("of").alias("node"), F.col("near.node").alias("ids"),
-                      F.aggregate("near.v", F.lit(b""), lambda a, v: F.concat(a, v)).alias("vs"))).checkpoint()
     # The own node comes first, as far as any, until its place is known from a neighbour's list.
-    own = F.array(F.struct(F.lit(-2**31).alias("far"), F.col("node").alias("id")))
+    own = F.array(F.struct(F.lit(float("-inf")).cast("float").alias("far"), F.col("node").alias("id")))
     state = queries.select("query", "q", own.alias("links"), F.array().cast("array<long>").alias("done")).checkpoint()
     while True:
         ids = F.transform("links", lambda x: x["id"])
@@ -214,6 +236,42 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: i
                          F.array_union("done", ids).alias("done")).checkpoint())
 
 
+def _reach(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(``query``, ``reach``): how far the ``k``-th nearest of all vectors is from each of a few queries."""
+    rows = queries.select("query", "q").collect()
+    ids = np.array([r["query"] for r in rows], np.int64)
+    asked = _unpack(np.frombuffer(b"".join(bytes(r["q"]) for r in rows), np.int8).reshape(len(rows), -1))[0]
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, scale, _ = _unpack(_matrix(batch.column("v"), "i1"))
+                far = -(asked @ x.T) * scale
+                far, near = _nearest(far, np.broadcast_to(batch.column("node").to_numpy(), far.shape), k)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), _as_links(far, near, np.ones(far.shape, bool))],
+                                                 ["query", "links"])
+
+    best = (nodes.select("node", "v").mapInArrow(scan, f"query LONG, links {LINKS}").groupBy("query")
+            .agg(_best(F.flatten(F.collect_list("links")), k).alias("links")))
+    return best.select("query", F.element_at("links", -1)["far"].alias("reach"), F.size("links").alias("n"))
+
+
+def enough_beam(around: DataFrame, nodes: DataFrame, queries: DataFrame, k: int, recall: float = 0.95,
+                beam: int = 160, sample: int = 128) -> int:
+    """The beam, doubled until a search for a sample of the queries finds a ``recall`` share of their ``k`` nearest."""
+    some = queries.orderBy(F.xxhash64("query"), "query").limit(sample).checkpoint()
+    if some.isEmpty():
+        return beam
+    reach, total = _reach(nodes, some, k).checkpoint(), nodes.count()
+    while beam < total:
+        found = search_graph(around, some, beam).join(reach, "query")
+        hits = F.least(F.size(F.filter("links", lambda x: x["far"] <= F.col("reach"))), "n")
+        if found.agg(F.sum(hits) / F.sum("n")).first()[0] >= recall:
+            break
+        beam *= 2
+    return beam
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """(``query_id``, ``rank``, ``vec_id``, ``score``): the ``k`` best others found for each query row."""
@@ -228,12 +286,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, vec_id
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     longest = members.agg(F.max(length)).first()[0] or 1.0
     nodes = members.select("node", rounded(F.col("vector"), longest).alias("v")).checkpoint()
-    graph = neighbour_graph(nodes)
+    around = neighbourhoods(neighbour_graph(nodes), nodes).checkpoint()
 
     asked = (points.join(queries, "vec_id").join(members.select("vector", "node"), "vector")
              .select(F.col("vec_id").alias("query_id"), "node").checkpoint())
-    found = search_graph(graph, nodes, asked.select(F.col("node").alias("query"), "node").distinct().join(
-        nodes.withColumnRenamed("v", "q"), "node"))
+    starts = (asked.select(F.col("node").alias("query"), "node").distinct()
+              .join(nodes.withColumnRenamed("v", "q"), "node").checkpoint())
+    found = search_graph(around, starts, enough_beam(around, nodes, starts, k + 1))
 
     near = found.select(F.col("query").alias("node"), F.explode(F.slice("links", 1, 2 * k + 8)).alias("x"))
     pairs = (near.select("node", F.col("x.id").alias("other"))
