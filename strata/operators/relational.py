@@ -194,20 +194,25 @@ def fill_nulls(df: DataFrame, value, subset: Sequence[str] | None = None) -> Dat
     return df.na.fill(value, subset=list(subset) if subset else None)
 
 
-def denormalize(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], drop_keys: bool = True) -> DataFrame:
-    """Fold a fact table with dimensions: (dim, key, how) joined in order on ``key``.
-
-    A dimension column whose name clashes with an existing column is prefixed
-    with the key name; join keys are dropped afterwards when ``drop_keys``.
+def denormalize(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """A wide table: ``fact`` with the columns of each lookup (table, key in the rows so far, key in the table).
+
+    Lookups are joined in order, so one may be reached by a key that an earlier
+    one brought in.  Every row of ``fact`` stays exactly once: without a match
+    the columns are NULL, and of several lookup rows with one key the first, by
+    all their columns, counts.  A column whose name is taken gets the
+    name of the lookup's key in front.  The keys are dropped once all joins are done.
     """
-    out = fact
-    for dim, key, how in dims:
-        renamed = dim.select(*[F.col(c).alias(c if c == key or c not in out.columns else f"{key}_{c}")
-                               for c in dim.columns])
-        out = out.join(renamed, key, how)
-        if drop_keys:
-            out = out.drop(key)
-    return out
+    out, keys = fact, []
+    for i, (table, key, lookup_key) in enumerate(lookups):
+        match = f"_lookup_{i}"
+        names = {c: f"{lookup_key}_{c}" if c in out.columns else c for c in table.columns if c != lookup_key}
+        rows = table.filter(F.col(lookup_key).isNotNull()).select(
+            F.col(lookup_key).alias(match), *[F.col(c).alias(name) for c, name in names.items()])
+        rows = keep_first_per_key(rows, match, list(names.values()))
+        out = out.join(rows, F.col(key) == F.col(match), "left").drop(match)
+        keys.append(key)
+    return out.drop(*keys)
 
 
 def from_rows(spark, rows: Sequence[Sequence], schema: str) -> DataFrame:

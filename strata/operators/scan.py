@@ -1,12 +1,11 @@
 """Ordered scans inside a key (previous value, next value, running max/count)
 that stay parallel when one key holds a large share of the rows.
 
-When every key fits in one chunk the scan is plain per-key windows.  Otherwise
-rows of a key are numbered in order (:func:`group_positions`, skew-safe) and
-cut into chunks of at most ``chunk_rows`` rows.  Windows then run per
-(key, chunk), so no task sees more than one chunk of a key, and what a chunk
-needs from its neighbours (the last row before it, the first row after it,
-the running value up to it) comes from a small table with one row per chunk.
+Rows are range-partitioned by key and order, which splits a hot key over many
+tasks, and windows run per (task, key).  Only keys that lie on the border of
+two tasks need anything from outside: the last row before, the first row
+after, or the running value so far.  These are at most two keys for each task,
+so what is carried over is a small table at any size of the data.
 """
 
 from __future__ import annotations
@@ -16,40 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.ranking import group_positions
-from strata.operators.relational import join_null_safe
-
-CHUNK_ROWS = 1_000_000
-
-
-def chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Add ``_pos`` (0-based within key) and ``_chunk`` (= _pos // chunk_rows)."""
-    ranked = group_positions(df, keys, order, name="_pos")
-    return ranked.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk_rows)).cast("long"))
-
-
-def _scan_whole_keys(df: DataFrame, keys: list[str], order: list[str], prev, next_, running_max,
-                     running_count) -> DataFrame:
-    """The same scan when every key fits one chunk: plain windows per key, one shuffle."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    out = df.withColumn("_pos", (F.row_number().over(w) - 1).cast("long"))
-    for c in prev:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    for c in next_:
-        out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    for c in running_max:
-        out = out.withColumn(f"max_before_{c}", F.max(c).over(before))
-    for c in running_count:
-        out = out.withColumn(f"count_before_{c}",
-                             F.coalesce(F.sum(F.col(c).cast("long")).over(before), F.lit(0)))
-    return out
+from strata.session import ensure_checkpoint_dir
 
 
 def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], prev: Sequence[str] = (),
          next_: Sequence[str] = (), running_max: Sequence[str] = (), running_count: Sequence[str] = (),
-         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Add, for each row in (keys, order) order:
+         num_partitions: int | None = None) -> DataFrame:
+    """Add, for each row in (keys, order) order, NULLs first:
 
     - ``prev_<c>``: ``c`` on the previous row of the key (NULL on the first row),
     - ``next_<c>``: ``c`` on the next row of the key (NULL on the last row),
@@ -57,63 +29,46 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], prev: Sequenc
     - ``count_before_<c>``: the number of earlier rows where boolean ``c`` is true,
     - ``_pos``: the 0-based position of the row in its key.
 
-    One aggregation first finds the largest key.  When it fits in one chunk
-    the scan is plain per-key windows; otherwise keys are cut into chunks so
-    that a hot key is spread over many tasks.
+    Rows that are equal in key and order follow each other in any order.
     """
-    keys, order = list(keys), list(order)
-    largest = df.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= chunk_rows:
-        return _scan_whole_keys(df, keys, order, prev, next_, running_max, running_count)
-    data = chunked(df, keys, order, chunk_rows)
-    part = keys + ["_chunk"]
-    w = Window.partitionBy(*part).orderBy("_pos")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    out = data
-    for c in prev:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    for c in next_:
-        out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    for c in running_max:
-        out = out.withColumn(f"_m_{c}", F.max(c).over(before))
-    for c in running_count:
-        out = out.withColumn(f"_n_{c}", F.coalesce(F.sum(F.col(c).cast("long")).over(before), F.lit(0)))
-    if not (prev or next_ or running_max or running_count):
-        return out
+    spark, keys, order = df.sparkSession, list(keys), list(order)
+    ensure_checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed, because the sums below and the windows must see the same tasks.
+    data = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in keys + order])
+            .withColumn("_task", F.spark_partition_id()).checkpoint())
+
+    here = Window.partitionBy("_task", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    before_here = here.rowsBetween(Window.unboundedPreceding, -1)
+    count = lambda c: F.sum(F.col(c).cast("long"))
+    place = F.struct(*order).alias("_at")
+    totals = data.groupBy("_task", *keys).agg(
+        F.count("*").alias("_rows"),
+        F.max(F.struct(place, *prev)).alias("_last"), F.min(F.struct(place, *next_)).alias("_first"),
+        *[F.max(c).alias(f"_max_{c}") for c in running_max], *[count(c).alias(f"_count_{c}") for c in running_count])
+    tasks = Window.partitionBy(*keys).orderBy("_task")
+    earlier = tasks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumn("_tasks", F.count("*").over(Window.partitionBy(*keys))).select(
+        F.col("_task").alias("_task_"), *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], "_tasks",
+        F.sum("_rows").over(earlier).alias("_rows_before"), F.lag("_last").over(tasks).alias("_last_before"),
+        F.lead("_first").over(tasks).alias("_first_after"),
+        *[F.max(f"_max_{c}").over(earlier).alias(f"_max_{c}") for c in running_max],
+        *[F.sum(f"_count_{c}").over(earlier).alias(f"_count_{c}") for c in running_count]).filter("_tasks > 1")
 
-    aggs = [F.count("*").alias("_rows")]
-    if prev:
-        aggs.append(F.max(F.struct("_pos", *prev)).alias("_last"))
-    if next_:
-        aggs.append(F.min(F.struct("_pos", *next_)).alias("_first"))
-    for c in running_max:
-        aggs.append(F.max(c).alias(f"_cm_{c}"))
-    for c in running_count:
-        aggs.append(F.sum(F.col(c).cast("long")).alias(f"_cn_{c}"))
-    summary = data.groupBy(*part).agg(*aggs)
-    wk = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = summary.select(
-        *part,
-        *([F.lag("_last").over(wk).alias("_prev_last")] if prev else []),
-        *([F.lead("_first").over(wk).alias("_next_first")] if next_ else []),
-        *[F.max(f"_cm_{c}").over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_pm_{c}")
-          for c in running_max],
-        *[F.coalesce(F.sum(f"_cn_{c}").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-          .alias(f"_pn_{c}") for c in running_count],
-    )
-    out = join_null_safe(out, carry, part, "inner")
-    first_in_chunk = F.col("_pos") == F.col("_chunk") * F.lit(chunk_rows)
-    is_last = F.lead(F.lit(1)).over(w).isNull()
-    for c in prev:
-        out = out.withColumn(f"prev_{c}", F.when(first_in_chunk, F.col("_prev_last").getField(c))
-                             .otherwise(F.col(f"prev_{c}")))
-    for c in next_:
-        out = out.withColumn(f"next_{c}", F.when(is_last, F.col("_next_first").getField(c))
-                             .otherwise(F.col(f"next_{c}")))
-    for c in running_max:
-        out = out.withColumn(f"max_before_{c}", F.greatest(F.col(f"_m_{c}"), F.col(f"_pm_{c}")))
-    for c in running_count:
-        out = out.withColumn(f"count_before_{c}", F.col(f"_n_{c}") + F.col(f"_pn_{c}"))
-    drop = [c for c in out.columns if c.startswith(("_m_", "_n_", "_pm_", "_pn_"))] + \
-        [c for c in ("_prev_last", "_next_first", "_chunk") if c in out.columns]
-    return out.drop(*drop)
+    same = [F.col("_task") == F.col("_task_"), *[F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]]
+    at, zero = F.row_number().over(here), F.lit(0)
+    last = F.lead(F.lit(True)).over(here).isNull()
+    windows = data.select(
+        "*", at.alias("_at"), last.alias("_end"), *[F.lag(c).over(here).alias(f"_prev_{c}") for c in prev],
+        *[F.lead(c).over(here).alias(f"_next_{c}") for c in next_],
+        *[F.max(c).over(before_here).alias(f"_most_{c}") for c in running_max],
+        *[count(c).over(before_here).alias(f"_true_{c}") for c in running_count])
+    return windows.join(F.broadcast(carried), same, "left").select(
+        *df.columns, (F.col("_at") - 1 + F.coalesce("_rows_before", zero)).cast("long").alias("_pos"),
+        *[F.when(F.col("_at") == 1, F.col(f"_last_before.{c}")).otherwise(F.col(f"_prev_{c}")).alias(f"prev_{c}")
+          for c in prev],
+        *[F.when(F.col("_end"), F.col(f"_first_after.{c}")).otherwise(F.col(f"_next_{c}")).alias(f"next_{c}")
+          for c in next_],
+        *[F.greatest(f"_most_{c}", f"_max_{c}").alias(f"max_before_{c}") for c in running_max],
+        *[(F.coalesce(f"_true_{c}", zero) + F.coalesce(f"_count_{c}", zero)).alias(f"count_before_{c}")
+          for c in running_count])

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import parse_timestamp
 from strata.functions.hashing import md5_text, surrogate_key
-from strata.operators.quality import Check, check_not_null, check_relationships, check_unique, run_checks
+from strata.operators.quality import (Check, check_accepted_values, check_not_null, check_relationships, check_unique,
+                                      run_checks)
 from strata.operators.relational import with_scalar
 from strata.plans.customers import current_customers
 from strata.session import work_path
@@ -139,11 +140,10 @@ def txn_data_tests(spark: SparkSession, folder: str, store: str | None = None) -
     """unique, not-null, accepted-values and relationship tests with stored failures."""
     store = store or work_path(spark, "txn_data_tests")
     biz, tx = read_table(spark, folder, "businesses"), txns(spark, folder)
-    genres = biz.filter(F.col("genre").isNotNull() & ~F.col("genre").isin(ACCEPTED_GENRES))
     checks = [
         Check("businesses_id_unique", check_unique(biz, "business_id")),
         Check("txn_email_not_null", check_not_null(tx, "email_address")),
-        Check("genre_accepted", genres),
+        Check("genre_accepted", check_accepted_values(biz, "genre", ACCEPTED_GENRES), measure="sum(n_records)"),
         Check("txn_business_exists", check_relationships(tx, "business_id", biz, "business_id")),
     ]
     return run_checks(spark, checks, store_failures=store)

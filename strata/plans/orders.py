@@ -1,6 +1,6 @@
 """Order marts over the shared order tables: a customer RFM mart, a snowflake
-sales mart (line -> order -> customer -> nation -> region), shipping times and
-order value metrics.
+sales mart (line -> order -> customer -> nation -> region), a wide table of
+order lines, shipping times, order value metrics and data tests.
 """
 
 from __future__ import annotations
@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from strata.functions.dates import datediff, last_day_of
 from strata.functions.numeric import EXACT, exact_sum
 from strata.operators.marts import rfm
+from strata.operators.quality import Check, check_relationships, check_unique_together, run_checks
+from strata.operators.relational import denormalize
+from strata.session import work_path
 from strata.sources.tables import read_table
+from strata.sources.versioned import VersionedTable
 
 
 def customer_rfm_mart(spark: SparkSession, folder: str, anchor: str = "last") -> DataFrame:
@@ -113,3 +117,81 @@ SELECT grain, CAST(date_trunc(grain, o_orderdate) AS DATE) AS period_start, o_or
 FROM orders, (SELECT unnest(['day', 'week', 'month', 'quarter', 'year']) AS grain)
 WHERE o_orderstatus = 'F' AND o_orderdate IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def wide_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with its order, customer, the customer's nation and region, its part and its supplier."""
+    def table(name: str, key: str | None = None, **columns: str) -> DataFrame:
+        return read_table(spark, folder, name).select(*([key] if key else []),
+                                                      *[F.col(c).alias(to) for to, c in columns.items()])
+
+    lines = table("lineitem", line_number="l_linenumber", quantity="l_quantity", extended_price="l_extendedprice",
+                  discount="l_discount", tax="l_tax", return_flag="l_returnflag", line_status="l_linestatus",
+                  ship_date="l_shipdate", order="l_orderkey", part="l_partkey", supplier="l_suppkey")
+    return denormalize(lines, [
+        (table("orders", "o_orderkey", order_date="o_orderdate", order_status="o_orderstatus",
+               order_priority="o_orderpriority", customer="o_custkey"), "order", "o_orderkey"),
+        (table("customer", "c_custkey", customer_name="c_name", market_segment="c_mktsegment",
+               home="c_nationkey"), "customer", "c_custkey"),
+        (table("nation", "n_nationkey", nation="n_name", area="n_regionkey"), "home", "n_nationkey"),
+        (table("region", "r_regionkey", region="r_name"), "area", "r_regionkey"),
+        (table("part", "p_partkey", part_name="p_name", part_brand="p_brand", part_type="p_type"), "part", "p_partkey"),
+        (table("supplier", "s_suppkey", supplier_name="s_name"), "supplier", "s_suppkey")])
+
+
+def sales_order_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The wide table of order lines, written; it replaces the one that the last run left at ``root``."""
+    table = VersionedTable(spark, root or work_path(spark, "sales_order_table", "current"))
+    return table.write(wide_order_lines(spark, folder))
+
+
+_FIRST_SQL = "(SELECT * FROM {0} WHERE {1} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {1} ORDER BY {2}) = 1)"
+_first = lambda table, key, *columns: _FIRST_SQL.format(table, key, ", ".join(f"{c} NULLS FIRST" for c in columns))
+SALES_ORDER_TABLE_SQL = f"""
+SELECT l_linenumber AS line_number, l_quantity AS quantity, l_extendedprice AS extended_price, l_discount AS discount,
+  l_tax AS tax, l_returnflag AS return_flag, l_linestatus AS line_status, l_shipdate AS ship_date,
+  o_orderdate AS order_date, o_orderstatus AS order_status, o_orderpriority AS order_priority,
+  c_name AS customer_name, c_mktsegment AS market_segment, n_name AS nation, r_name AS region,
+  p_name AS part_name, p_brand AS part_brand, p_type AS part_type, s_name AS supplier_name
+FROM lineitem
+LEFT JOIN {_first("orders", "o_orderkey", "o_orderdate", "o_orderstatus", "o_orderpriority", "o_custkey")}
+  ON l_orderkey = o_orderkey
+LEFT JOIN {_first("customer", "c_custkey", "c_name", "c_mktsegment", "c_nationkey")} ON o_custkey = c_custkey
+LEFT JOIN {_first("nation", "n_nationkey", "n_name", "n_regionkey")} ON c_nationkey = n_nationkey
+LEFT JOIN {_first("region", "r_regionkey", "r_name")} ON n_regionkey = r_regionkey
+LEFT JOIN {_first("part", "p_partkey", "p_name", "p_brand", "p_type")} ON l_partkey = p_partkey
+LEFT JOIN {_first("supplier", "s_suppkey", "s_name")} ON l_suppkey = s_suppkey
+"""
+
+
+def order_data_tests(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """A verdict on keys, references and prices of orders and their lines; failing rows are stored per test."""
+    orders = read_table(spark, folder, "orders")
+    lines = read_table(spark, folder, "lineitem").select("l_orderkey", "l_linenumber")
+    checks = [
+        Check("line_unique", check_unique_together(lines, ["l_orderkey", "l_linenumber"], ["l_linenumber"]),
+              measure="sum(n_records)", error_if="> 0"),
+        Check("line_order_exists", check_relationships(lines, "l_orderkey", orders, "o_orderkey"),
+              measure="count(DISTINCT l_orderkey)", error_if="> 0"),
+        Check("order_customer_exists", check_relationships(
+            orders.select("o_orderkey", "o_custkey"), "o_custkey", read_table(spark, folder, "customer"), "c_custkey"),
+              measure="count(DISTINCT o_custkey)", severity="warn", warn_if="> 0"),
+        Check("finished_order_priced", orders.filter("o_totalprice IS NULL"), where="o_orderstatus = 'F'",
+              warn_if="> 0", error_if="> 1000"),
+    ]
+    return run_checks(spark, checks, store or work_path(spark, "order_data_tests"))
+
+
+ORDER_DATA_TESTS_SQL = """
+WITH t AS (
+  SELECT 'line_unique' AS test_name, (SELECT sum(n) FROM (SELECT count(*) AS n FROM lineitem
+    WHERE l_linenumber IS NOT NULL GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1)) AS n, 0 AS most, 'fail' AS bad
+  UNION ALL SELECT 'line_order_exists', (SELECT count(DISTINCT l_orderkey) FROM lineitem
+    WHERE NOT EXISTS (SELECT 1 FROM orders WHERE o_orderkey = l_orderkey)), 0, 'fail'
+  UNION ALL SELECT 'order_customer_exists', (SELECT count(DISTINCT o_custkey) FROM orders
+    WHERE NOT EXISTS (SELECT 1 FROM customer WHERE c_custkey = o_custkey)), 0, 'warn'
+  UNION ALL SELECT 'finished_order_priced', (SELECT count(*) FROM orders
+    WHERE o_orderstatus = 'F' AND o_totalprice IS NULL), 1000, 'fail')
+SELECT test_name, CAST(coalesce(n, 0) AS BIGINT) AS failures,
+       CASE WHEN n > most THEN bad WHEN n > 0 THEN 'warn' ELSE 'pass' END AS status FROM t
+"""

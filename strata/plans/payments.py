@@ -219,3 +219,29 @@ FROM (SELECT nameDest, sum(amount) AS fraud_amount, count(*) AS n_fraud FROM pay
       WHERE isFraud = 1 GROUP BY nameDest)
 QUALIFY rank <= 10
 """
+
+
+def pass_through_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that receive transfers and also cash out, with counts and sums of both sides.
+
+    A payment counts for one account at most, by its type, so the two sets of
+    accounts meet in a single aggregation instead of a join.
+    """
+    received, cashed = F.col("type") == "TRANSFER", F.col("type") == "CASH_OUT"
+    sides = payments(spark, folder).filter(received | cashed).select(
+        F.when(received, F.col("nameDest")).otherwise(F.col("nameOrig")).alias("account"), "type", "amount", "isFraud")
+    return (sides.filter(F.col("account").isNotNull()).groupBy("account")
+            .agg(F.count_if(received).alias("n_received"), exact_sum(F.when(received, F.col("amount"))).alias("amount_received"),
+                 F.count_if(cashed).alias("n_cashed_out"), exact_sum(F.when(cashed, F.col("amount"))).alias("amount_cashed_out"),
+                 F.count_if(F.col("isFraud") == 1).alias("n_fraud"))
+            .filter("n_received > 0 AND n_cashed_out > 0"))
+
+
+PASS_THROUGH_ACCOUNTS_SQL = """
+WITH r AS (SELECT nameDest AS account, count(*) AS n_received, sum(amount) AS amount_received,
+                  count(*) FILTER (WHERE isFraud = 1) AS f FROM payments WHERE type = 'TRANSFER' GROUP BY 1),
+c AS (SELECT nameOrig AS account, count(*) AS n_cashed_out, sum(amount) AS amount_cashed_out,
+             count(*) FILTER (WHERE isFraud = 1) AS f FROM payments WHERE type = 'CASH_OUT' GROUP BY 1)
+SELECT account, n_received, amount_received, n_cashed_out, amount_cashed_out, r.f + c.f AS n_fraud
+FROM r JOIN c USING (account)
+"""

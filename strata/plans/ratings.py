@@ -1,5 +1,6 @@
 """App and store ratings: channel shares, leaderboard, event-time buckets,
-medians by club status, source freshness and the density of stars.
+medians by club status, the status when rating, source freshness, the density
+of stars and a log of all customer activity.
 
 Ratings repeat (same rating_id means the same row); each query states
 whether it counts repeats.  User 1 writes about a tenth of all ratings, so
@@ -11,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import epoch_millis_to_ts
 from strata.operators import stats
+from strata.operators.asof import as_of
 from strata.operators.quality import freshness
 from strata.operators.ranking import exact_quantiles
-from strata.operators.relational import join_null_safe, top_k, with_scalar
+from strata.operators.relational import join_null_safe, top_k, union_superset, with_scalar
 from strata.plans.customers import current_customers
 from strata.sources.tables import read_table
 
@@ -116,3 +119,58 @@ FROM ratings
 
 def stars_density(spark: SparkSession, folder: str, points: int = 100) -> DataFrame:
     return stats.kde(distinct_ratings(spark, folder), "stars", points)
+
+
+def _status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """(``id``, ``lsn``, ``op``, ``changed_at``, ``club_status``, ``email``) of every change event, repeats included."""
+    deleted = F.col("op") == "d"
+    return read_table(spark, folder, "customer_cdc").select(
+        F.when(deleted, F.col("before.id")).otherwise(F.col("after.id")).alias("id"), "lsn", "op",
+        epoch_millis_to_ts("ts_ms").alias("changed_at"),
+        *[F.when(~deleted, F.col(f"after.{c}")).alias(c) for c in ("club_status", "email")])
+
+
+def ratings_at_time_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating with the club status that its customer had when rating, and the one of today.
+
+    The feed's log position tells which of two changes is newer, also when their event times say otherwise.
+    """
+    rated = distinct_ratings(spark, folder).select("rating_id", "user_id", "rating_time", "stars")
+    changes = _status_changes(spark, folder).filter(F.col("id").isNotNull())
+    found = as_of(rated, "user_id", "rating_time", changes, "id", "changed_at", "lsn", ["op", "club_status"])
+    return found.select(*rated.columns, F.col("then.club_status").alias("status_then"),
+                        F.coalesce(F.col("then.op") != "d", F.lit(False)).alias("known_then"),
+                        F.col("now.club_status").alias("status_now"))
+
+
+_CHANGES_SQL = """
+SELECT DISTINCT lsn, op, CAST(make_timestamp(ts_ms * 1000) AS TIMESTAMP) AS changed_at,
+       CASE WHEN op = 'd' THEN before.id ELSE after.id END AS id, CASE WHEN op <> 'd' THEN after.club_status END AS status,
+       CASE WHEN op <> 'd' THEN after.email END AS email FROM customer_cdc
+"""
+RATINGS_AT_TIME_STATUS_SQL = f"""
+WITH r AS (SELECT DISTINCT rating_id, user_id, rating_time, stars FROM ratings), c AS ({_CHANGES_SQL}),
+t AS (SELECT rating_id, arg_max({{'op': op, 'status': status}}, lsn) AS e FROM r JOIN c ON id = user_id
+      AND changed_at <= rating_time GROUP BY 1),
+n AS (SELECT id, arg_max({{'status': status}}, lsn) AS e FROM c GROUP BY 1)
+SELECT r.*, t.e.status AS status_then, coalesce(t.e.op <> 'd', false) AS known_then, n.e.status AS status_now
+FROM r LEFT JOIN t ON r.rating_id = t.rating_id LEFT JOIN n ON id = user_id
+"""
+
+
+def customer_activity_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and account changes of all customers in one log, with the columns of both."""
+    rated = distinct_ratings(spark, folder).select(
+        F.lit("rating").alias("kind"), F.col("rating_id").alias("entry_id"), F.col("user_id").alias("customer_id"),
+        F.col("rating_time").alias("happened_at"), "stars", "channel", "message")
+    changed = _status_changes(spark, folder).dropDuplicates(["lsn"]).select(
+        F.lit("change").alias("kind"), F.col("lsn").alias("entry_id"), F.col("id").alias("customer_id"),
+        F.col("changed_at").alias("happened_at"), "op", "club_status", "email")
+    return union_superset([rated, changed])
+
+
+CUSTOMER_ACTIVITY_LOG_SQL = f"""
+SELECT 'rating' AS kind, rating_id AS entry_id, user_id AS customer_id, rating_time AS happened_at, stars, channel,
+       message, NULL AS op, NULL AS club_status, NULL AS email FROM (SELECT DISTINCT * FROM ratings)
+UNION ALL SELECT 'change', lsn, id, changed_at, NULL, NULL, NULL, op, status, email FROM ({_CHANGES_SQL})
+"""

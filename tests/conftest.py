@@ -14,7 +14,7 @@ import pytest
 from strata.session import get_session
 
 TABLES = ["payments", "taxi_trips", "dealer_sales", "employee_staging", "customer_cdc", "ratings",
-          "orders", "customer", "nation", "region", "lineitem",
+          "orders", "customer", "nation", "region", "lineitem", "part", "supplier",
           "businesses", "business_txns", "news_posts", "lineage_nodes", "holidays"]
 
 

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import customers
 from tests.conftest import assert_same
@@ -22,19 +23,22 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
-def test_scan_crosses_chunks(spark):
+@pytest.mark.parametrize("tasks", [1, 3, 9])
+def test_scan_crosses_tasks(spark, tasks):
     from strata.operators.scan import scan
-    rows = [(k, i, float((i * 7) % 11)) for k in (1, 2) for i in range(23)]
-    df = spark.createDataFrame(rows, "k int, o int, v double")
+    rows = [(k, i, float((i * 7) % 11)) for k in (None, 1, 2) for i in range(23)] + [(5, 0, 0.0)]
+    df = spark.createDataFrame(rows, "k int, o int, v double").withColumn("odd", F.col("v") % 2 == 1)
     small = {(r.k, r.o): r for r in scan(df, ["k"], ["o"], prev=["v"], next_=["v"], running_max=["v"],
-                                          chunk_rows=4).collect()}
-    for k in (1, 2):
+                                          running_count=["odd"], num_partitions=tasks).collect()}
+    assert len(small) == len(rows)
+    for k in (None, 1, 2):
         vals = [float((i * 7) % 11) for i in range(23)]
         for i in range(23):
             r = small[(k, i)]
             assert r.prev_v == (vals[i - 1] if i else None)
             assert r.next_v == (vals[i + 1] if i < 22 else None)
             assert r.max_before_v == (max(vals[:i]) if i else None)
+            assert r.count_before_odd == sum(v % 2 for v in vals[:i])
             assert r._pos == i
 
 

@@ -11,6 +11,7 @@ CASES = [
     (payments.amount_iqr_outliers, payments.AMOUNT_IQR_OUTLIERS_SQL),
     (payments.amount_zscore_outliers, payments.AMOUNT_ZSCORE_OUTLIERS_SQL),
     (payments.top_fraud_recipients, payments.TOP_FRAUD_RECIPIENTS_SQL),
+    (payments.pass_through_accounts, payments.PASS_THROUGH_ACCOUNTS_SQL),
 ]
 
 

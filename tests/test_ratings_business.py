@@ -1,5 +1,6 @@
 import json
 import math
+import random
 
 import pytest
 
@@ -12,6 +13,8 @@ CASES = [
     (ratings.top_raters, ratings.TOP_RATERS_SQL),
     (ratings.ratings_windowed_counts, ratings.WINDOWED_COUNTS_SQL),
     (ratings.source_freshness, ratings.FRESHNESS_SQL),
+    (ratings.ratings_at_time_status, ratings.RATINGS_AT_TIME_STATUS_SQL),
+    (ratings.customer_activity_log, ratings.CUSTOMER_ACTIVITY_LOG_SQL),
     (business.txn_decode, business.TXN_DECODE_SQL),
     (business.txn_rfm, business.TXN_RFM_SQL),
     (business.contact_directory, business.CONTACT_DIRECTORY_SQL),
@@ -96,3 +99,16 @@ def test_streams_match_batch(spark, folder, tmp_path):
     txn = jobs.txn_enrichment(spark, folder, root=str(tmp_path / "txn"))
     _, n = duck_rows(folder, "SELECT count(*) FROM business_txns t JOIN businesses b USING (business_id)")
     assert txn.count() == n[0][0]
+
+
+def test_events_as_of_a_time(spark):
+    from strata.operators.asof import as_of
+    rng = random.Random(6)
+    rows = [(i, rng.choice([1, 1, 1, 2, 3, None]), rng.choice([None, *range(30)])) for i in range(300)]
+    events = [(rng.choice([1, 1, 2, 9]), rng.choice([None, *range(30)]), n, f"e{n}") for n in range(80)]
+    found = as_of(spark.createDataFrame(rows, "id INT, user INT, at INT"), "user", "at",
+                  spark.createDataFrame(events, "user INT, at INT, n INT, what STRING"), "user", "at", "n", ["what"])
+    last = lambda es: max(es, key=lambda e: e[2], default=(None,) * 4)[3]
+    want = {(i, last([e for e in events if e[0] == user and None not in (e[1], at) and e[1] <= at]),
+             last([e for e in events if e[0] == user])) for i, user, at in rows}
+    assert {(r.id, r.then and r.then.what, r.now and r.now.what) for r in found.collect()} == want
