@@ -2,8 +2,8 @@
 
 ``html_to_text`` parses markup with Python's standard ``html.parser`` inside an
 Arrow-batched pandas UDF: one small parser per value, no data leaves the
-executor.  Table-row extraction (``html_table_rows``) stays JVM-side with
-regular expressions.
+executor.  Table rows (``html_table_rows``) and the text of a tagged element
+(``html_value``) are found JVM-side with regular expressions.
 """
 
 from __future__ import annotations
@@ -87,3 +87,20 @@ def html_table_rows(col: str | Column, cells: int) -> Column:
         F.regexp_extract_all(r, F.lit(r"(?is)<td[^>]*>(.*?)</td>"), 1),
         lambda cell: F.trim(F.regexp_replace(cell, r"(?s)<[^>]*>", ""))))
     return F.filter(as_cells, lambda r: F.size(r) == cells)
+
+
+_ATTRIBUTE = r"""[\s/]++[^\s"'>/=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+"""
+
+
+def html_value(col: str | Column, attribute: str, value: str) -> Column:
+    """Text at the start of the first element that has ``attribute`` set to ``value``; NULL without one.
+
+    Other attributes, their order, quotes and line breaks inside the tag don't matter, nor does what
+    stands in comments or in the values of other attributes.  A tag may have 200 attributes on either side.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    exact = rf"\Q{value}\E"
+    wanted = rf"""[\s/]++(?i:\Q{attribute}\E)\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s/>]))"""
+    tag = rf"<[A-Za-z][^\s>/]*+(?:{_ATTRIBUTE}){{0,200}}?{wanted}(?:{_ATTRIBUTE}){{0,200}}+[\s/]*+>([^<]*+)"
+    shown = F.regexp_replace(c, r"(?s)<!--.*?-->", "")
+    return F.when(F.regexp_like(shown, F.lit(tag)), F.trim(F.regexp_extract(shown, tag, 1), F.lit(" \t\r\n\f")))

@@ -1,5 +1,6 @@
 """Motorcycle dealer sales: cleaning, price deviation, outliers, resampling,
-star schema, repeat purchases, model lists, pivots, trailing metrics, holidays.
+star schema, repeat purchases, model lists, pivots, trailing metrics, holidays,
+prices on stored quote pages.
 
 Exact repeated rows (same sale_id) are copies and count once.  One dealer
 holds about 30% of sales; per-dealer work is partially aggregated.
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import date_key, week_ending_monday
+from strata.functions.html import html_value
 from strata.functions.numeric import exact_sum, pct
 from strata.functions.strings import name_case
 from strata.operators import stats
@@ -340,3 +342,13 @@ def sales_with_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """Each sale with the days off that its date falls on."""
     rows = sales(spark, folder).select("sale_id", "purchase_date", "dealer", "total")
     return with_holidays(rows, "purchase_date", read_table(spark, folder, "holidays"))
+
+
+def page_prices(pages: DataFrame, missing: float = 99999.0) -> DataFrame:
+    """(``sale_id``, ``quoted_at``, ``price``): the price that each stored quote page (``html``) shows.
+
+    It stands in the element tagged as the price, with commas between thousands.  Pages
+    without a readable one give ``missing``, so that they are not taken for free offers.
+    """
+    price = F.regexp_replace(html_value("html", "data-field", "price"), ",", "").try_cast("double")
+    return pages.select("sale_id", "quoted_at", F.coalesce(price, F.lit(missing)).alias("price"))

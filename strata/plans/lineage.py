@@ -9,13 +9,18 @@ only path rules expand paths, with a depth bound.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.graph import all_paths, reach
+from strata.session import work_path
 from strata.sources.tables import read_table
+from strata.sources.versioned import VersionedTable
 
 LAYER_FOLDERS = ["staging", "base", "intermediate", "marts"]
 # Name prefixes allowed in each layer, in the order they are reported.
@@ -87,8 +92,14 @@ FROM e
 """
 
 
-def _graph(spark: SparkSession, folder: str):
-    """(nodes, edges): enabled nodes with attributes; distinct direct edges joined to both ends."""
+class Graph(NamedTuple):
+    """Enabled nodes with attributes, and distinct direct edges joined to both ends."""
+
+    nodes: DataFrame
+    edges: DataFrame
+
+
+def project_graph(spark: SparkSession, folder: str) -> Graph:
     nodes = enabled_nodes(raw_nodes(spark, folder))
     edges = direct_edges(nodes).filter(F.col("direct_parent_id").isNotNull()).select(
         F.col("resource_id").alias("child"), F.col("direct_parent_id").alias("parent")).distinct()
@@ -98,26 +109,28 @@ def _graph(spark: SparkSession, folder: str):
                                                                  "materialized", "is_view_like", "source_name")])
     rel = edges.join(c, edges["child"] == c["child_resource_id"], "inner") \
         .join(p, edges["parent"] == p["parent_resource_id"], "inner")
-    return nodes, rel
+    return Graph(nodes, rel)
 
 
-def paths(spark: SparkSession, folder: str, max_depth: int = 8) -> DataFrame:
-    nodes, rel = _graph(spark, folder)
+def paths(graph: Graph, max_depth: int = 8, views_only: bool = False) -> DataFrame:
+    """Dependency paths of all resources but tests; with ``views_only``, through views and ephemeral models only."""
+    nodes, rel = graph
     dag = rel.filter((F.col("child_resource_type") != "test") & (F.col("parent_resource_type") != "test"))
     non_test = nodes.filter(F.col("resource_type") != "test").select(
         F.col("resource_id").alias("node"), "is_view_like")
-    out = all_paths(dag.select("child", "parent"), non_test, max_depth, "is_view_like")
+    out = all_paths(dag.select("child", "parent"), non_test, max_depth, "is_view_like", views_only)
     return out.withColumnRenamed("all_flagged", "is_dependent_on_chain_of_views")
 
 
 def lineage_all_paths(spark: SparkSession, folder: str, max_depth: int = 8) -> DataFrame:
-    return paths(spark, folder, max_depth)
+    return paths(project_graph(spark, folder), max_depth)
 
 
-def chained_views(spark: SparkSession, folder: str, threshold: int = 5, max_depth: int = 8) -> DataFrame:
-    models = enabled_nodes(raw_nodes(spark, folder)).filter(F.col("resource_type") == "model") \
-        .select(F.col("resource_id").alias("child"))
-    p = paths(spark, folder, max_depth)
+def chained_views(spark: SparkSession, folder: str, threshold: int = 5, max_depth: int = 8,
+                  graph: Graph | None = None) -> DataFrame:
+    graph = graph or project_graph(spark, folder)
+    models = graph.nodes.filter(F.col("resource_type") == "model").select(F.col("resource_id").alias("child"))
+    p = paths(graph, max_depth, views_only=True)
     return p.filter(F.col("is_dependent_on_chain_of_views") & (F.col("distance") >= threshold)) \
         .join(models, "child", "left_semi").select("parent", "child", "distance", "path")
 
@@ -128,8 +141,8 @@ def _finding(df: DataFrame, rule: str, resource: str, related) -> DataFrame:
                      rel.cast("string").alias("related"))
 
 
-def source_rules(spark: SparkSession, folder: str) -> DataFrame:
-    nodes, rel = _graph(spark, folder)
+def source_rules(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    nodes, rel = graph or project_graph(spark, folder)
     rel = rel.filter(F.col("child_resource_type") != "test")
     from_source = F.col("parent_resource_type") == "source"
     per_child = rel.groupBy("child").agg(F.max(from_source.cast("int")).alias("_has_src"),
@@ -151,8 +164,8 @@ def source_rules(spark: SparkSession, folder: str) -> DataFrame:
     return direct_join.unionByName(marts).unionByName(fanout).unionByName(joined).unionByName(unused).distinct()
 
 
-def model_fanout(spark: SparkSession, folder: str, threshold: int = 3) -> DataFrame:
-    nodes, rel = _graph(spark, folder)
+def model_fanout(spark: SparkSession, folder: str, threshold: int = 3, graph: Graph | None = None) -> DataFrame:
+    nodes, rel = graph or project_graph(spark, folder)
     consumers = rel.filter(F.col("child_resource_type").isin("model", "exposure", "metric")).select(
         F.col("parent").alias("resource_id"))
     leaves = nodes.filter(F.col("resource_type") == "model").join(consumers, "resource_id", "left_anti") \
@@ -164,9 +177,9 @@ def model_fanout(spark: SparkSession, folder: str, threshold: int = 3) -> DataFr
     ).filter(F.col("n_leaf_children") >= threshold)
 
 
-def rejoined_upstream(spark: SparkSession, folder: str) -> DataFrame:
+def rejoined_upstream(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
     """Triangles a->b, b->c, a->c where b has exactly one direct child."""
-    _, rel = _graph(spark, folder)
+    _, rel = graph or project_graph(spark, folder)
     e = rel.filter((F.col("child_resource_type") != "test") & (F.col("parent_resource_type") != "test")) \
         .select("parent", "child").distinct()
     single = e.groupBy("parent").agg(F.count("*").alias("_n")).filter("_n = 1").select(F.col("parent").alias("b"))
@@ -177,8 +190,8 @@ def rejoined_upstream(spark: SparkSession, folder: str) -> DataFrame:
     return tri.select(F.col("a").alias("parent"), F.col("b").alias("parent_and_child"), F.col("c").alias("child"))
 
 
-def structure_rules(spark: SparkSession, folder: str) -> DataFrame:
-    nodes, rel = _graph(spark, folder)
+def structure_rules(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    nodes, rel = graph or project_graph(spark, folder)
     models = nodes.filter(F.col("resource_type") == "model")
     roots = _finding(models.filter(F.size(F.coalesce("depends_on", F.array())) == 0), "root_model",
                      "resource_id", F.lit(None))
@@ -212,8 +225,8 @@ def _tests_by_model(nodes: DataFrame) -> DataFrame:
     return tests.join(models, "model_id", "inner")
 
 
-def documentation_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = enabled_nodes(raw_nodes(spark, folder))
+def documentation_coverage(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    nodes = (graph or project_graph(spark, folder)).nodes
     models = nodes.filter(F.col("resource_type") == "model")
     aggs = [F.count("*").alias("n_models"), F.count_if(F.col("is_described")).alias("n_described")]
     per = models.groupBy("layer").agg(*aggs).unionByName(
@@ -222,15 +235,15 @@ def documentation_coverage(spark: SparkSession, folder: str) -> DataFrame:
                       F.round(F.try_divide(100.0 * F.col("n_described"), F.col("n_models")), 2).alias("pct"))
 
 
-def undocumented_models(spark: SparkSession, folder: str) -> DataFrame:
+def undocumented_models(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
     """The models without a description, for their owners to write one."""
-    nodes = enabled_nodes(raw_nodes(spark, folder))
+    nodes = (graph or project_graph(spark, folder)).nodes
     return nodes.filter((F.col("resource_type") == "model") & ~F.col("is_described")).select(
         "resource_id", "resource_name", F.col("layer").alias("model_type"))
 
 
-def test_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = enabled_nodes(raw_nodes(spark, folder))
+def test_coverage(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    nodes = (graph or project_graph(spark, folder)).nodes
     models = nodes.filter(F.col("resource_type") == "model").select("resource_id", "layer")
     n_tests = _tests_by_model(nodes).groupBy(F.col("model_id").alias("resource_id")).agg(F.count("*").alias("_t"))
     per_model = models.join(n_tests, "resource_id", "left").withColumn("_t", F.coalesce("_t", F.lit(0)))
@@ -244,8 +257,8 @@ def test_coverage(spark: SparkSession, folder: str) -> DataFrame:
                       .alias("tests_per_model"))
 
 
-def missing_primary_key_tests(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = enabled_nodes(raw_nodes(spark, folder))
+def missing_primary_key_tests(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    nodes = (graph or project_graph(spark, folder)).nodes
     tests = _tests_by_model(nodes)
     per_col = tests.groupBy("model_id", "column_name").agg(
         F.count_if(F.col("test_type") == "unique").alias("_u"),
@@ -261,8 +274,8 @@ def missing_primary_key_tests(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_not_null_tests", F.lit(0)).cast("long").alias("n_not_null_tests"))
 
 
-def naming_violations(spark: SparkSession, folder: str) -> DataFrame:
-    nodes = enabled_nodes(raw_nodes(spark, folder)).filter(
+def naming_violations(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    nodes = (graph or project_graph(spark, folder)).nodes.filter(
         (F.col("resource_type") == "model") & F.col("folder_layer").isNotNull())
     allowed = F.create_map(*[x for layer, ps in LAYER_PREFIXES.items() for x in (F.lit(layer), F.lit(", ".join(ps)))])
     ok = None
@@ -277,8 +290,8 @@ def naming_violations(spark: SparkSession, folder: str) -> DataFrame:
     return nodes.filter(~ok).select("resource_id", "folder_layer", F.element_at(allowed, F.col("folder_layer")).alias("allowed"))
 
 
-def misplaced_resources(spark: SparkSession, folder: str) -> DataFrame:
-    nodes, rel = _graph(spark, folder)
+def misplaced_resources(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    nodes, rel = graph or project_graph(spark, folder)
     models = nodes.filter(F.col("resource_type") == "model")
     stg_src = rel.filter((F.col("child_resource_type") == "model") & (F.col("child_layer") == "staging")
                          & (F.col("parent_resource_type") == "source"))
@@ -349,3 +362,88 @@ def impact(spark: SparkSession, folder: str, seeds: Sequence[str] | None = None,
     else:
         raise ValueError(f"unknown direction {direction!r}")
     return out.select("seed", F.col("node").alias("resource_id"), F.col("distance").cast("int"))
+
+
+SOURCE_RULES = ["direct_join_to_source", "marts_on_source", "source_fanout", "multiple_sources_joined", "unused_source"]
+STRUCTURE_RULES = ["root_model", "staging_on_staging", "staging_on_downstream", "exposure_parent_view"]
+
+
+def project_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run every rule on the project and report how many findings each has.
+
+    The graph is built once and stored; all rules read it from there.  Each
+    rule's findings become the current version of its own table below ``root``, and so do the
+    resources in the wrong folder, which are listed but not reported as a rule.
+    """
+    root = root or work_path(spark, "lineage_project_audit")
+    stored = lambda name, df: VersionedTable(spark, os.path.join(root, name)).write(df)
+    graph = Graph(*[stored(name, df) for name, df in project_graph(spark, folder)._asdict().items()])
+    run = lambda job: job(spark, folder, graph=graph)
+    sources, structure = stored("source_rules", run(source_rules)), stored("structure_rules", run(structure_rules))
+    whole = lambda coverage, part: coverage.filter((F.col("layer") == "all") & (F.col(part) < F.col("n_models")))
+    findings = {
+        **{rule: sources.filter(F.col("rule") == rule) for rule in SOURCE_RULES},
+        **{rule: structure.filter(F.col("rule") == rule) for rule in STRUCTURE_RULES},
+        "model_fanout": run(model_fanout), "rejoined_upstream": run(rejoined_upstream),
+        "chained_views": run(chained_views), "missing_primary_key_tests": run(missing_primary_key_tests),
+        "naming_violations": run(naming_violations), "undocumented_models": run(undocumented_models),
+        "documentation_coverage": whole(run(documentation_coverage), "n_described"),
+        "test_coverage": whole(run(test_coverage), "n_tested_models")}
+    misplaced = stored("misplaced_resources", run(misplaced_resources))
+    for kind in ("model", "source", "test"):
+        stored(f"misplaced_{kind}s", misplaced.filter(F.col("resource_type") == kind))
+    counts = [stored(rule, df).agg(F.lit(rule).alias("rule"), F.count("*").alias("n_findings"))
+              for rule, df in findings.items()]
+    return reduce(DataFrame.union, counts).withColumn(
+        "status", F.when(F.col("n_findings") > 0, "warn").otherwise("pass"))
+
+
+PROJECT_AUDIT_SQL = """
+WITH RECURSIVE split AS (
+  SELECT *, string_split(file_path, '/') AS parts,
+    CASE WHEN starts_with(resource_name, 'stg_') THEN 'staging' WHEN starts_with(resource_name, 'base_') THEN 'base'
+         WHEN starts_with(resource_name, 'int_') THEN 'intermediate'
+         WHEN starts_with(resource_name, 'fct_') OR starts_with(resource_name, 'dim_') THEN 'marts' END AS named
+  FROM lineage_nodes WHERE is_enabled),
+placed AS (SELECT *, list_filter(parts[1:len(parts) - 1],
+    lambda d: d IN ('staging', 'base', 'intermediate', 'marts'))[-1] AS located FROM split),
+n AS (SELECT *, resource_type AS kind, resource_type = 'model' AS is_model, coalesce(named, located, 'other') AS layer,
+    resource_type = 'model' AND materialized IN ('view', 'ephemeral') AS is_view FROM placed),
+pairs AS (SELECT DISTINCT resource_id AS child, unnest(depends_on) AS parent FROM n),
+e AS (SELECT child, parent, c.kind AS ck, p.kind AS pk, CASE WHEN c.is_model THEN c.layer END AS cl,
+        CASE WHEN p.is_model THEN p.layer END AS pl, p.is_view AS from_view
+      FROM pairs JOIN n c ON child = c.resource_id JOIN n p ON parent = p.resource_id),
+u AS (SELECT * FROM e WHERE ck <> 'test'),
+g AS (SELECT * FROM u WHERE pk <> 'test'),
+chain AS (SELECT child, ck, 1 AS hops FROM g WHERE from_view
+  UNION ALL SELECT g.child, g.ck, hops + 1 FROM chain JOIN g ON g.parent = chain.child AND g.from_view WHERE hops < 8),
+tests AS (SELECT t.*, depends_on[-1] AS model FROM n t WHERE kind = 'test' AND depends_on[-1] IN (SELECT resource_id FROM n WHERE is_model)),
+keyed AS (SELECT model FROM tests GROUP BY model, column_name
+  HAVING count(*) FILTER (WHERE test_type = 'unique') = 1 AND count(*) FILTER (WHERE test_type = 'not_null') = 1),
+found AS (
+  SELECT 'direct_join_to_source' AS rule, (SELECT count(*) FROM u WHERE ck = 'model'
+    AND child IN (SELECT child FROM u WHERE pk = 'source') AND child IN (SELECT child FROM u WHERE pk = 'model')) AS k
+  UNION ALL SELECT 'marts_on_source', (SELECT count(*) FROM u WHERE pk = 'source' AND cl IN ('marts', 'intermediate'))
+  UNION ALL SELECT 'source_fanout', (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM u
+    WHERE pk = 'source' AND ck = 'model' GROUP BY parent HAVING count(*) > 1))
+  UNION ALL SELECT 'multiple_sources_joined', (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM u
+    WHERE pk = 'source' GROUP BY child HAVING count(*) > 1))
+  UNION ALL SELECT 'unused_source', (SELECT count(DISTINCT resource_id) FROM n WHERE kind = 'source' AND resource_id NOT IN (SELECT parent FROM u))
+  UNION ALL SELECT 'root_model', (SELECT count(DISTINCT resource_id) FROM n WHERE is_model AND coalesce(len(depends_on), 0) = 0)
+  UNION ALL SELECT 'staging_on_staging', (SELECT count(*) FROM u WHERE cl = 'staging' AND pl = 'staging')
+  UNION ALL SELECT 'staging_on_downstream', (SELECT count(*) FROM u WHERE cl = 'staging' AND pl IN ('intermediate', 'marts'))
+  UNION ALL SELECT 'exposure_parent_view', (SELECT count(*) FROM u WHERE ck = 'exposure' AND from_view)
+  UNION ALL SELECT 'model_fanout', (SELECT count(*) FROM (SELECT parent FROM e WHERE child IN (SELECT resource_id FROM n
+    WHERE is_model) AND child NOT IN (SELECT parent FROM e WHERE ck IN ('model', 'exposure', 'metric'))
+    GROUP BY parent HAVING count(*) >= 3))
+  UNION ALL SELECT 'rejoined_upstream', (SELECT count(*) FROM g ab JOIN g bc ON ab.child = bc.parent
+    JOIN g ac ON ac.parent = ab.parent AND ac.child = bc.child
+    WHERE ab.child IN (SELECT parent FROM g GROUP BY 1 HAVING count(*) = 1))
+  UNION ALL SELECT 'chained_views', (SELECT count(*) FROM chain WHERE ck = 'model' AND hops >= 5)
+  UNION ALL SELECT 'missing_primary_key_tests', (SELECT count(*) FROM n WHERE is_model AND resource_id NOT IN (SELECT model FROM keyed))
+  UNION ALL SELECT 'naming_violations', (SELECT count(*) FROM n WHERE is_model AND located IS NOT NULL AND named IS DISTINCT FROM located)
+  UNION ALL SELECT 'undocumented_models', (SELECT count(*) FROM n WHERE is_model AND NOT is_described)
+  UNION ALL SELECT 'documentation_coverage', (SELECT CAST(count(*) > 0 AS INT) FROM n WHERE is_model AND is_described IS NOT TRUE)
+  UNION ALL SELECT 'test_coverage', (SELECT CAST(count(*) > 0 AS INT) FROM n WHERE is_model AND resource_id NOT IN (SELECT model FROM tests)))
+SELECT rule, CAST(k AS BIGINT) AS n_findings, CASE WHEN k > 0 THEN 'warn' ELSE 'pass' END AS status FROM found
+"""

@@ -1,5 +1,5 @@
 """Green-taxi trip analytics: performance marts, daily extremes, zone cube, top routes,
-load activity, histogram, correlation, regression and imputation.
+load activity, histogram, correlation, regression, imputation and a report on monthly files.
 
 Every job reads ``taxi_trips`` from a folder of Parquet tables and returns a
 DataFrame.  Filters are written on raw columns (``pickup >= 2021-01-01`` rather
@@ -14,7 +14,7 @@ from pyspark.ml.feature import Imputer
 
 from strata.operators import stats
 from strata.operators.relational import cube_counts, top_k, within_period
-from strata.sources.tables import read_table
+from strata.sources.tables import define_files_table, read_table
 
 # Sums are taken over decimals so they do not depend on summation order, and
 # half-up rounding to 2 places is exact.
@@ -191,3 +191,12 @@ def passenger_imputation(spark: SparkSession, folder: str) -> DataFrame:
     imputer = Imputer(strategy="median", inputCols=["passenger_count"],
                       outputCols=["passenger_count_imputed"], relativeError=0.001)
     return imputer.fit(df).transform(df)
+
+
+def monthly_file_report(spark: SparkSession, pattern: str, table: str = "monthly_trips") -> DataFrame:
+    """What each month holds, for trip files in one folder per month; defines ``table`` over all that match."""
+    define_files_table(spark, table, pattern, "source_month")
+    return spark.table(table).groupBy("source_month").agg(
+        F.count("*").alias("n_trips"), F.min("lpep_pickup_datetime").alias("first_pickup"),
+        F.max("lpep_pickup_datetime").alias("last_pickup"), F.sum(F.col("total_amount").cast(EXACT)).cast("double")
+        .alias("total_amount"))

@@ -85,3 +85,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def define_files_table(spark: SparkSession, name: str, pattern: str, folder_column: str) -> None:
+    """A temporary view over all Parquet files whose path matches ``pattern``, such as ``/trips/2021-*``.
+
+    ``folder_column`` holds the name of the folder that a row's file is in.
+    The files are listed anew by every query, so new ones that match show up
+    without another definition.
+    """
+    quoted = pattern.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT *, "
+              f"regexp_extract(_metadata.file_path, '([^/]+)/[^/]+$', 1) AS `{folder_column}` FROM parquet.`{quoted}`")

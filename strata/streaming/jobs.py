@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from strata.plans.customers import current_customers, unwrap_cdc
 from strata.session import work_path
 from strata.sources.tables import read_table
-from strata.streaming.sinks import batch_writer, drain, path_exists, read_sink, run_to_sink, stream_table
+from strata.streaming.sinks import (batch_writer, drain, path_exists, read_sink, run_to_sink, stream_files,
+                                    stream_table)
 
 RATING_COLUMNS = ["rating_id", "user_id", "stars", "rating_time", "channel", "message"]
 
@@ -59,6 +60,21 @@ def ratings_to_table(spark: SparkSession, folder: str, root: str | None = None)
     return read_sink(spark, sink).drop("ingest_batch")
 
 
+def land_files(spark: SparkSession, source: str, schema: str, root: str) -> DataFrame:
+    """Append the new Parquet files of the folder ``source`` to the table at ``root``, and return all of it.
+
+    A run takes up where the last one stopped, also when ``schema`` has gained
+    columns since: these are added to the table, and are NULL in the rows that
+    landed before.  Columns are never taken away.  Without new files nothing changes.
+    """
+    table, ckpt = os.path.join(root, "table"), os.path.join(root, "_checkpoint")
+    drain(run_to_sink(stream_files(spark, source, schema), table, ckpt))
+    wanted = spark.createDataFrame([], schema)
+    if not path_exists(spark, table):
+        return wanted
+    return wanted.unionByName(read_sink(spark, table).drop("ingest_batch"), allowMissingColumns=True)
+
+
 def txn_enrichment(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each transaction joined to its business (inner; orphans give nothing)."""
     root = root or work_path(spark, "business_txn_enrichment")

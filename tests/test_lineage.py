@@ -1,6 +1,9 @@
 from collections import deque
 
+import pytest
+
 from strata.plans import lineage
+from strata.sources.versioned import VersionedTable
 from tests.conftest import assert_same, duck_rows
 
 
@@ -76,3 +79,29 @@ def test_coverage_totals(spark, folder):
                                 "WHERE is_enabled AND resource_type = 'model'")
     assert (doc["all"].n_models, doc["all"].n_described) == rows[0]
     assert sum(r.n_models for k, r in doc.items() if k != "all") == rows[0][0]
+
+
+def test_audit_against_sql(spark, folder, tmp_path):
+    report = lineage.project_audit(spark, folder, str(tmp_path))
+    assert_same(report, folder, lineage.PROJECT_AUDIT_SQL)
+    for r in report.collect():
+        assert VersionedTable(spark, f"{tmp_path}/{r.rule}").read().count() == r.n_findings
+    listed = sum(VersionedTable(spark, f"{tmp_path}/misplaced_{kind}s").read().count() for kind in ("model", "source", "test"))
+    assert listed == lineage.misplaced_resources(spark, folder).count() > 0
+
+
+@pytest.mark.parametrize("depth", [None, 0, 2])
+def test_reach_from_starts_at_different_distances(spark, depth):
+    from strata.operators.graph import reach
+    edges = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 2), (7, 8)]
+    starts = [("a", 1, 0), ("a", 4, 1), ("a", 7, 4), ("a", 7, 6), ("b", 5, 3), ("b", 8, 0)]
+    want = {}
+    for seed, node, at in sorted(starts, key=lambda s: s[2]):
+        todo = [(node, at)]
+        for node, at in todo:
+            if want.get((seed, node), 99) > at:
+                want[seed, node] = at
+                todo += [(b, at + 1) for a, b in edges if a == node and (depth is None or at < depth)]
+    got = reach(spark.createDataFrame(edges, "src INT, dst INT"),
+                spark.createDataFrame(starts, "seed STRING, node INT, distance INT"), depth).collect()
+    assert sorted(map(tuple, got)) == sorted((*k, d) for k, d in want.items())
