@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import exact_quantiles
@@ -55,18 +55,29 @@ def iqr_fences(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr")))
 
 
+def _counted(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """(``by``, ``_v``, ``_c``): how often each value occurs in its group, NULL included."""
+    return df.groupBy(*by, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+
+
+def _rows_where(condition) -> Column:
+    """Number of rows behind counted values for which ``condition`` holds."""
+    return F.coalesce(F.sum(F.when(condition, F.col("_c"))), F.lit(0))
+
+
 def iqr_outliers(df: DataFrame, by: Sequence[str], value: str,
                  count_name: str = "n_rows") -> DataFrame:
-    """Fences per group plus the count and share of values strictly outside."""
+    """Fences per group plus the count and share of values strictly outside.
+
+    A group without values has no fences and no outliers.
+    """
     by = list(by)
     fences = iqr_fences(df, by, value)
-    flagged = join_null_safe(df.select(*by, F.col(value).alias("_v")),
-                             fences.select(*by, "lower_fence", "upper_fence"), by)
-    counts = flagged.groupBy(*by).agg(
-        F.count("*").alias(count_name),
-        F.count_if((F.col("_v") < F.col("lower_fence")) | (F.col("_v") > F.col("upper_fence")))
-        .alias("n_outliers"))
-    out = join_null_safe(fences, counts, by).select(
+    placed = join_null_safe(_counted(df, by, value), fences.select(*by, "lower_fence", "upper_fence"), by, "left")
+    counts = placed.groupBy(*by).agg(
+        F.sum("_c").alias(count_name),
+        _rows_where((F.col("_v") < F.col("lower_fence")) | (F.col("_v") > F.col("upper_fence"))).alias("n_outliers"))
+    out = join_null_safe(counts, fences, by, "left").select(
         *by, "q1", "q3", "iqr", "lower_fence", "upper_fence", "n_outliers", count_name)
     return out.withColumn("outlier_pct", 100.0 * F.col("n_outliers") / F.col(count_name))
 
@@ -77,9 +88,9 @@ def zscore_outliers(df: DataFrame, by: Sequence[str], value: str, z: float = 3.0
     moments = df.groupBy(*by).agg(F.count("*").alias("n_txns"), F.avg(value).alias("mean_amount"),
                                   F.stddev_samp(value).alias("sd_amount"))
     moments = moments.withColumn("sd_amount", F.when(F.col("n_txns") > 1, F.col("sd_amount")))
-    joined = join_null_safe(df.select(*by, F.col(value).alias("_v")), moments, by)
     dev = F.try_divide(F.abs(F.col("_v") - F.col("mean_amount")), F.col("sd_amount"))
-    counts = joined.groupBy(*by).agg(F.count_if(dev > z).alias("n_outliers"))
+    counts = join_null_safe(_counted(df, by, value), moments, by).groupBy(*by).agg(
+        _rows_where(dev > z).alias("n_outliers"))
     return join_null_safe(moments, counts, by, "left").select(
         *by, "n_txns", "mean_amount", "sd_amount",
         F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"))
@@ -106,11 +117,11 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Quartiles, fences and whisker ends (extreme values inside the fences)."""
     by = list(by)
     fences = iqr_fences(df, by, value)
-    joined = join_null_safe(df.select(*by, value), fences.select(*by, "lower_fence", "upper_fence"), by)
-    inside = (F.col(value) >= F.col("lower_fence")) & (F.col(value) <= F.col("upper_fence"))
+    joined = join_null_safe(_counted(df, by, value), fences.select(*by, "lower_fence", "upper_fence"), by)
+    inside = (F.col("_v") >= F.col("lower_fence")) & (F.col("_v") <= F.col("upper_fence"))
     whiskers = joined.groupBy(*by).agg(
-        F.min(F.when(inside, F.col(value))).alias("whisker_low"),
-        F.max(F.when(inside, F.col(value))).alias("whisker_high"))
+        F.min(F.when(inside, F.col("_v"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("_v"))).alias("whisker_high"))
     return join_null_safe(fences, whiskers, by, "left")
 
 

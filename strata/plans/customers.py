@@ -316,16 +316,19 @@ def archive_changes(envelopes: DataFrame, target: str, per_file: int = 100) -> D
     """Write distinct envelopes as JSON, one file per ``per_file`` consecutive events of a
     topic partition (in lsn order), under a folder per topic and partition.
 
-    Returns one row per file.  Positions come from the skew-safe numbering, and
-    each file's rows are gathered into one task of at most ``per_file`` rows.
+    Returns one row per file.  Only the positions of events and a hash of each
+    are numbered (skew-safe).  The envelopes themselves move once to meet their number,
+    and once to the task that writes their file, which leaves out repeats.
     """
-    ev = envelopes.distinct()
-    ranked = group_positions(ev, ["topic", "topic_partition"], ["lsn"], name="_pos") \
-        .withColumn("file_seq", F.floor(F.col("_pos") / per_file).cast("long"))
+    place = ["topic", "topic_partition", "lsn", "_hash"]
+    ev = envelopes.withColumn("_hash", F.xxhash64(*envelopes.columns))
+    ranked = group_positions(ev.select(*place).distinct(), place[:2], place[2:], name="_pos") \
+        .withColumn("file_seq", F.floor(F.col("_pos") / per_file).cast("long")).drop("_pos")
     # Folders are named by copies of the columns, so that the rows keep their own.
     folders = {"of_topic": F.col("topic"), "of_partition": F.col("topic_partition"), "of_file": F.col("file_seq")}
-    (ranked.withColumns(folders).repartition(*folders).sortWithinPartitions(*folders, "lsn")
-     .drop("_pos", "file_seq").write.mode("overwrite").option("ignoreNullFields", "false")
+    (join_null_safe(ev, ranked, place).withColumns(folders).repartition(*folders)
+     .dropDuplicates([*folders, "lsn", "_hash"]).sortWithinPartitions(*folders, "lsn")
+     .select(*envelopes.columns, *folders).write.option("ignoreNullFields", "false")
      .partitionBy(*folders).json(target))
     return ranked.groupBy("topic_partition", "file_seq").agg(
         F.count("*").alias("n_records"), F.min("lsn").alias("first_lsn"), F.max("lsn").alias("last_lsn"))

@@ -60,14 +60,17 @@ def score_fraud(df: DataFrame, path: str) -> DataFrame:
 def fraud_scoring(spark: SparkSession, folder: str, last_step: int = 558, root: str | None = None) -> DataFrame:
     """Learn from payments up to ``last_step`` and score the later ones.
 
-    ``root`` gets the ``model`` and a ``report`` with the number of scored
-    payments, the frauds among them and the area under the ROC curve.
+    ``root`` gets the ``model``, the ``scores`` and a ``report`` with the number of
+    scored payments, the frauds among them and the area under the ROC curve.
     """
     root = root or work_path(spark, "payments_fraud_scoring")
     model, report = os.path.join(root, "model"), os.path.join(root, "report")
     known = payments(spark, folder).filter(F.col("step") <= last_step)
     later = payments(spark, folder).filter(F.col("step") > last_step)
     scored = score_fraud(later, model) if learn_fraud(known, model) else later.withColumn("fraud_score", F.lit(0.0))
+    scored.select("step", "type", "amount", "nameOrig", "nameDest", "isFraud", "fraud_score").write.parquet(
+        os.path.join(root, "scores"))
+    scored = spark.read.parquet(os.path.join(root, "scores"))
     counts = scored.agg(F.count("*").alias("n_scored"), F.count_if(F.col("isFraud") == 1).alias("n_fraud"),
                         F.count_if(F.col("isFraud") == 0).alias("n_honest")).first()
     area = None
@@ -76,4 +79,4 @@ def fraud_scoring(spark: SparkSession, folder: str, last_step: int = 558, root:
         area = judge.evaluate(scored.filter("isFraud IN (0, 1)").select("fraud_score", F.col("isFraud").cast("double")))
     spark.createDataFrame([(counts.n_scored, counts.n_fraud, area)],
                           "n_scored LONG, n_fraud LONG, area_under_roc DOUBLE").write.parquet(report)
-    return scored.select("step", "type", "amount", "nameOrig", "nameDest", "isFraud", "fraud_score")
+    return scored

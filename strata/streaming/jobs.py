@@ -2,9 +2,9 @@
 landing ratings with a growing schema, and low-rating alerts.
 
 Each job reads its source as a stream, checkpoints progress and appends to
-idempotent sinks (see :mod:`strata.streaming.sinks`).  Lookup tables that
-change (the current customer table) are re-read for every micro-batch, so a
-batch joins the table as it is when the batch runs.
+idempotent sinks (see :mod:`strata.streaming.sinks`).  The current customer
+table is a state of its own: a run first merges the changes that are new, and
+then joins the ratings with it.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.customers import current_customers, unwrap_cdc
+from strata.operators.relational import latest_per_key
+from strata.plans.customers import IMAGE_FIELDS, change_events, unwrap_cdc
 from strata.session import work_path
 from strata.sources.tables import read_table
+from strata.sources.versioned import VersionedTable
 from strata.streaming.sinks import (batch_writer, drain, path_exists, read_sink, run_to_sink, stream_files,
                                     stream_table)
 
@@ -38,8 +40,10 @@ def enriched_ratings(spark: SparkSession, folder: str, root: str | None = None)
     root = root or work_path(spark, "ratings_enriched_stream")
     sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "_checkpoint")
 
+    update_customers(spark, folder, os.path.join(root, "customers"))
+
     def enrich(batch: DataFrame, _batch_id: int) -> DataFrame:
-        customers = current_customers(read_table(batch.sparkSession, folder, "customer_cdc")).select(
+        customers = present_customers(batch.sparkSession, os.path.join(root, "customers")).select(
             F.col("id").alias("user_id"), "first_name", "last_name", "club_status")
         return batch.join(customers, "user_id", "inner").select(
             *RATING_COLUMNS, "first_name", "last_name", "club_status")
@@ -111,9 +115,10 @@ def low_rating_alerts(spark: SparkSession, folder: str, max_stars: int = 2, root
     root = root or work_path(spark, "platinum_low_rating_alerts")
     routed_sink, ckpt = os.path.join(root, "routed"), os.path.join(root, "_checkpoint")
     alert_sink, fallback_sink = os.path.join(root, "alerts"), os.path.join(root, "fallback")
+    update_customers(spark, folder, os.path.join(root, "customers"))
 
     def route(batch: DataFrame, batch_id: int) -> DataFrame:
-        customers = current_customers(read_table(batch.sparkSession, folder, "customer_cdc"))
+        customers = present_customers(batch.sparkSession, os.path.join(root, "customers"))
         out = rating_alerts(batch.dropDuplicates(["rating_id"]), customers, max_stars)
         if path_exists(batch.sparkSession, routed_sink):
             seen = read_sink(batch.sparkSession, routed_sink).filter(F.col("ingest_batch") != batch_id)
@@ -209,36 +214,39 @@ def archive_stream(spark: SparkSession, folder: str, per_file: int = 100, fmt: s
     ).load(out)
 
 
-def changelog_table_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The current customer table kept up to date from the change stream.
+def update_customers(spark: SparkSession, folder: str, root: str) -> None:
+    """Merge the change events that came since the last run into the customer state at ``root``.
 
     State is one row per customer id: the highest-lsn event seen so far,
     deletes included as tombstones, so a late event with a lower lsn can never
     win.  Each micro-batch merges its newest event per id into the state and
-    writes the result as a new table version; the present customers are the
-    state rows that are not tombstones.
+    writes the result as a new table version.
     """
-    from strata.operators.relational import latest_per_key
-    from strata.plans.customers import IMAGE_FIELDS, change_events
-    from strata.sources.versioned import VersionedTable
-
-    root = root or work_path(spark, "customer_changelog_stream")
     state = VersionedTable(spark, os.path.join(root, "state"))
-    ckpt = os.path.join(root, "_checkpoint")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        ev = change_events(batch).select("id", "lsn", "op", "after")
-        newest = latest_per_key(ev, "id", ["lsn"])
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        newest = latest_per_key(change_events(batch).select("id", "lsn", "op", "after"), "id", ["lsn"])
         current = state.read()
         merged = newest if current is None else latest_per_key(current.unionByName(newest), "id", ["lsn"])
         state.write(merged)
 
-    query = (stream_table(spark, folder, "customer_cdc").writeStream.option("checkpointLocation", ckpt)
+    query = (stream_table(spark, folder, "customer_cdc").writeStream
+             .option("checkpointLocation", os.path.join(root, "_checkpoint"))
              .foreachBatch(merge).trigger(availableNow=True).start())
     drain(query)
-    final = state.read()
-    return final.filter(F.col("op") != "d").select(*[F.col("after").getField(c).alias(c) for c in IMAGE_FIELDS],
-                                                   "lsn")
+
+
+def present_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customers of the state at ``root`` whose last event is not a delete."""
+    state = VersionedTable(spark, os.path.join(root, "state")).read()
+    return state.filter(F.col("op") != "d").select(*[F.col("after").getField(c).alias(c) for c in IMAGE_FIELDS], "lsn")
+
+
+def changelog_table_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The current customer table, kept up to date from the change stream."""
+    root = root or work_path(spark, "customer_changelog_stream")
+    update_customers(spark, folder, root)
+    return present_customers(spark, root)
 
 
 def encode_json(df: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -109,3 +109,13 @@ def test_quantile_paths_agree(spark, folder):
             assert mem[t][k] == pytest.approx(srt[t][k], rel=1e-12)
     overall = exact_quantiles(df, [], "amount", probs, num_partitions=5).first()
     assert overall.n == df.filter("amount IS NOT NULL").count()
+
+
+def test_groups_without_values_have_no_outliers(spark):
+    from strata.operators.stats import iqr_outliers, zscore_outliers
+    rows = [("a", float(v)) for v in [*range(9), *range(9), 900]] + [("b", None), ("b", None), (None, 3.0), (None, None)]
+    df = spark.createDataFrame(rows, "kind STRING, v DOUBLE")
+    fences = {r.kind: (r.q1, r.upper_fence, r.n_outliers, r.n_rows) for r in iqr_outliers(df, ["kind"], "v").collect()}
+    assert fences == {"a": (2.0, 13.25, 1, 19), "b": (None, None, 0, 2), None: (3.0, 3.0, 0, 2)}
+    scores = {r.kind: (r.n_txns, r.mean_amount, r.n_outliers) for r in zscore_outliers(df, ["kind"], "v").collect()}
+    assert scores == {"a": (19, pytest.approx(972 / 19), 1), "b": (2, None, 0), None: (2, 3.0, 0)}

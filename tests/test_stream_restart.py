@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import customers
 from strata.sources.tables import read_table
+from strata.sources.versioned import VersionedTable
 from strata.streaming import jobs
 
 
@@ -69,3 +70,29 @@ def test_json_messages_round_trip(spark, folder):
     back = jobs.decode_json(msgs, "rating_id bigint, user_id bigint, stars int, rating_time timestamp_ntz, "
                                   "channel string, message string")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_ratings_meet_customers_as_changed_since_the_last_run(spark, folder, tmp_path):
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "run")
+    ratings, changes = (read_table(spark, folder, name) for name in ("ratings", "customer_cdc"))
+    half = changes.agg(F.expr("percentile_approx(lsn, 0.5)")).first()[0]
+    state = VersionedTable(spark, os.path.join(root, "customers", "state"))
+
+    def add(part, name):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(feed, f"{name}.parquet"))
+
+    add(changes.filter(F.col("lsn") <= half), "customer_cdc")
+    add(ratings.filter("rating_id % 2 = 0"), "ratings")
+    jobs.enriched_ratings(spark, feed, root=root)
+    first = state.current_version()
+    jobs.enriched_ratings(spark, feed, root=root)
+    assert state.current_version() == first
+    add(changes.filter(F.col("lsn") > half), "customer_cdc")
+    add(ratings.filter("rating_id % 2 = 1"), "ratings")
+    found = jobs.enriched_ratings(spark, feed, root=root)
+    status = {}
+    for part, known in ((0, changes.filter(F.col("lsn") <= half)), (1, changes)):
+        status[part] = {r.id: r.club_status for r in customers.current_customers(known).collect()}
+    want = [(r.rating_id, status[r.rating_id % 2][r.user_id]) for r in ratings.filter("rating_id IS NOT NULL").collect()
+            if r.user_id in status[r.rating_id % 2]]
+    assert sorted(((r.rating_id, r.club_status) for r in found.collect()), key=str) == sorted(want, key=str)
