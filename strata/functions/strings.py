@@ -35,9 +35,9 @@ def right(col: str | Column, n: int) -> Column:
 
 
 def split_path(col: str | Column) -> tuple[Column, Column]:
-    """(directory, file name) of a '/'-separated path."""
+    """(directory, file name) of a '/'-separated path; the directory is empty when the path has none."""
     c = _c(col)
-    return F.regexp_replace(c, r"/[^/]*$", ""), F.regexp_extract(c, r"([^/]*)$", 1)
+    return F.regexp_extract(c, r"(?s)^(.*)/", 1), F.regexp_extract(c, r"([^/]*)$", 1)
 
 
 def strip_tags(col: str | Column) -> Column:

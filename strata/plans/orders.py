@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import datediff, last_day_of
-from strata.functions.numeric import EXACT, exact_sum
-from strata.operators.marts import rfm
+from strata.functions.numeric import exact_sum
+from strata.operators.marts import metrics_by_grain, rfm
 from strata.operators.quality import Check, check_relationships, check_unique_together, run_checks
 from strata.operators.relational import denormalize
 from strata.session import work_path
@@ -97,17 +97,11 @@ FROM (SELECT o_orderkey, o_orderdate, last_ship, CAST(o_orderdate AS DATE) AS a,
 
 def order_value_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Count, revenue and average value of finished orders per period and priority, for five period lengths."""
-    day = F.to_date("o_orderdate")
-    daily = (read_table(spark, folder, "orders").filter("o_orderstatus = 'F' AND o_orderdate IS NOT NULL")
-             .groupBy(day.alias("day"), F.col("o_orderpriority").alias("order_priority"))
-             .agg(F.count("*").alias("n"), F.sum(F.col("o_totalprice").cast(EXACT)).alias("revenue")))
-    periods = F.array(*[F.struct(F.lit(grain).alias("grain"),
-                                 (F.col("day") if grain == "day" else F.trunc("day", grain)).alias("period_start"))
-                        for grain in ("day", "week", "month", "quarter", "year")])
-    return (daily.select(F.inline(periods), "order_priority", "n", "revenue")
-            .groupBy("grain", "period_start", "order_priority")
-            .agg(F.sum("n").alias("count_orders"), F.sum("revenue").cast("double").alias("sum_order_revenue"))
-            .withColumn("average_order_value", F.col("sum_order_revenue") / F.col("count_orders")))
+    found = metrics_by_grain(
+        read_table(spark, folder, "orders").withColumnRenamed("o_orderpriority", "order_priority"), "o_orderdate",
+        {"count_orders": ("count", "1"), "sum_order_revenue": ("sum", "o_totalprice")}, ["order_priority"],
+        where="o_orderstatus = 'F'")
+    return found.withColumn("average_order_value", F.col("sum_order_revenue") / F.col("count_orders"))
 
 
 ORDER_VALUE_METRICS_SQL = """

@@ -17,7 +17,7 @@ from strata.operators import stats
 from strata.operators.asof import as_of
 from strata.operators.quality import freshness
 from strata.operators.ranking import exact_quantiles
-from strata.operators.relational import join_null_safe, top_k, union_superset, with_scalar
+from strata.operators.relational import join_null_safe, top_k, union_superset, value_counts
 from strata.plans.customers import current_customers
 from strata.sources.tables import read_table
 
@@ -32,11 +32,9 @@ def distinct_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_shares(spark: SparkSession, folder: str) -> DataFrame:
-    df = distinct_ratings(spark, folder)
-    per = df.groupBy("channel").agg(F.count("*").alias("n"))
-    total = df.agg(F.count("*").alias("_all"))
-    share = F.col("n") / F.col("_all")
-    return with_scalar(per, total).select("channel", "n", share.alias("share"), F.round(100 * share, 2).alias("pct"))
+    """How many ratings come from each channel, as number, share and percentage."""
+    shares = value_counts(distinct_ratings(spark, folder), "channel")
+    return shares.withColumn("pct", F.round(100 * F.col("share"), 2))
 
 
 CHANNEL_SHARES_SQL = """

@@ -88,9 +88,11 @@ def read_blobs(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 def load_directory(spark: SparkSession, folder: str, suffix: str = ".csv",
                    schema: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Each file of the folder becomes a lazily scanned table named after the file."""
+    """Each file of the folder, on any file system Spark reads, becomes a lazily scanned table named after the file."""
     tables = {}
-    for entry in sorted(os.listdir(folder)):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    for entry in sorted(f.getPath().getName() for f in files):
         if entry.endswith(suffix):
             name = entry[: -len(suffix)]
             path = os.path.join(folder, entry)
