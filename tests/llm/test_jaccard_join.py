@@ -57,6 +57,21 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in want.items() if d == c}
 
 
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(5)
+    text = lambda: " ".join(f"w{rng.randrange(3000)}" for _ in range(200))
+    near, alone, other = text(), text(), text()
+    rows = [(1, near), (2, near + " x"), (1, alone), (None, near + " y"), (None, other), (4, other + " z"), (5, text()),
+            (5, text()), (6, None), (6, None), (None, ""), (7, "a b c"), (7, "a b c"), (None, text())]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id LONG, text STRING, n_shingles INT")
+    kept = sorted(((r.doc_id, r.text) for r in keep_first_copies(docs).collect()), key=str)
+    want = [rows[i] for i in (0, 2, 5, 6, 7, 8, 9, 10, 11, 13)]
+    assert kept == sorted(want, key=str)
+    groups = near_duplicates(docs).collect()
+    assert len(groups) == len(rows)
+    assert sorted(r.component_id for r in groups if r.doc_id in (2, 4)) == [1, 4]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id LONG, text STRING")).count() == 0
 
