@@ -103,10 +103,11 @@ def assign_shards(docs: DataFrame, shards: int, bits: int = BITS) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     """Write whole documents as one folder per shard, each sorted along the curve."""
-    sizes = docs.select("doc_id", "source", "lang", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-    placed = assign_shards(sizes, shards).select("doc_id", "shard", "slot")
-    (docs.join(placed, "doc_id").repartitionByRange(shards, "shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    # Rows travel whole, as ids may repeat or be missing.
+    rows = docs.select("doc_id", "source", "lang", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"),
+                       F.struct(*[f"`{c}`" for c in docs.columns if c not in ("shard", "slot")]).alias("row"))
+    (assign_shards(rows, shards).select("row.*", "shard", "slot").repartitionByRange(shards, "shard", "slot")
+     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:

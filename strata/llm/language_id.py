@@ -185,7 +185,7 @@ def predict_language(text: Column, network: ByteNetwork | None) -> Column:
 
 def _held_out(doc_id: str = "doc_id") -> Column:
     """A quarter of the documents, by the checksum of their id, that no network learns from."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +204,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     Without labelled documents, all texts with letters stay.
     A language that no labelled text is in can look like noise, too.
     """
-    letters, held_out = has_letters(F.col("text")), F.coalesce(_held_out(), F.lit(False))
+    letters, held_out = has_letters(F.col("text")), _held_out()
     network = train(docs.filter(~held_out), with_noise=True)
     if network is None:
         return docs.filter(letters)

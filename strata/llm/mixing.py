@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     starts = (slices.withColumn("_start", F.coalesce(F.sum("_size").over(of_source), F.lit(0)))
               .join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
               .select(F.col("source").alias("_source"), F.col("_slice").alias("_at"), "_start", "source_size", "target"))
-    in_slice = (Window.partitionBy("source", "_slice").orderBy("_key", "doc_id")
+    in_slice = (Window.partitionBy("source", "_slice").orderBy("_key", "doc_id", "size")
                 .rowsBetween(Window.unboundedPreceding, -1))
     placed = (keyed.withColumn("_before", F.coalesce(F.sum("size").over(in_slice), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_at"))))
@@ -93,8 +93,8 @@ def _quality_weight() -> Column:
     return F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
 
 
-def _mixed(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+def _mixed(docs: DataFrame, labels: DataFrame, *more: Column) -> DataFrame:
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *more)
     quality = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     return mix_sources(sizes.join(quality, "doc_id", "left"), quality=_quality_weight())
 
@@ -108,9 +108,11 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_by_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Whole documents as often as the mix takes them, rounded to the nearest number of times."""
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    # Repeated ids have equal keys, and each of them is taken as often as their mean.
-    taken = (_mixed(docs, labels).filter("taken > 0").groupBy("doc_id")
-             .agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).select("doc_id", times.alias("_times")))
-    return (docs.join(taken.filter("_times > 0"), "doc_id")
+    # Rows are known by a hash of id and text; each of several equal ones is taken as often as their mean.
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    taken = (_mixed(docs, labels, row).groupBy("_row")
+             .agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).filter("taken > 0")
+             .select("_row", times.alias("_times")))
+    return (docs.select("*", row).join(taken.filter("_times > 0"), "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(*[f"`{c}`" for c in docs.columns]))

@@ -44,7 +44,7 @@ def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     x = F.col("vector")
     good = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
     rows = (vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-            .filter(x.isNotNull() & good))
+            .filter(F.col("vec_id").isNotNull() & x.isNotNull() & good))
     usual = F.broadcast(rows.agg(F.mode(F.size(x), True).alias("_usual")))
     return rows.crossJoin(usual).filter(F.size(x) == F.col("_usual")).drop("_usual")
 

@@ -139,25 +139,25 @@ def find_personal_data(docs: DataFrame, support: int = 3, generalise_at: float =
 
     terms = revealing_terms(found, docs, support, generalise_at).checkpoint()
     level = F.when(F.col("disclosure") >= remove_at, TERM).otherwise(GENERALISED)
-    of_text = (docs.select("doc_id", "text_id", F.explode(_terms(text)).alias("term")).join(terms, "term")
-               .groupBy("doc_id", "text_id", level.alias("level"))
+    of_text = (docs.select("text_id", F.explode(_terms(text)).alias("term")).join(terms, "term")
+               .groupBy("text_id", level.alias("level"))
                .agg(F.concat_ws("|", F.collect_set("term")).alias("words"))
-               .groupBy("doc_id", "text_id").agg(F.max(F.when(F.col("level") == TERM, F.col("words"))).alias(TERM),
+               .groupBy("text_id").agg(F.max(F.when(F.col("level") == TERM, F.col("words"))).alias(TERM),
                                                  F.max(F.when(F.col("level") != TERM, F.col("words"))).alias(GENERALISED)))
     whole = lambda words: F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), words, F.lit(r")(?!\p{L})"))
     added = F.concat(*[F.when(F.col(kind).isNotNull(), find_spans(text, whole(F.col(kind)), kind, len(KINDS) + i))
                        .otherwise(F.array().cast(SPANS)) for i, kind in enumerate((TERM, GENERALISED))])
-    added = (docs.join(of_text, ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"])
-             .select("doc_id", "text_id", added.alias("added")))
+    added = (docs.join(of_text, "text_id").dropDuplicates(["text_id"])
+             .select("text_id", added.alias("added")))
     apart = F.filter(F.coalesce("added", F.array().cast(SPANS)), lambda t: ~F.exists(
         "base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return (found.select("doc_id", "text_id", "base").join(added, ["doc_id", "text_id"], "left")
+    return (found.select("doc_id", "text_id", "base").join(added, "text_id", "left")
             .select("doc_id", "text_id", "base", F.array_sort(F.concat("base", apart)).alias("spans")))
 
 
 def sanitise(docs: DataFrame, **options) -> DataFrame:
     """Add ``sanitised``, the text with marks for personal data and general terms, and without revealing terms."""
-    found = find_personal_data(docs, **options).dropDuplicates(["doc_id", "text_id"])
+    found = find_personal_data(docs, **options).dropDuplicates(["text_id"]).drop("doc_id")
     text = F.coalesce(F.col("text"), F.lit(""))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -170,7 +170,7 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
 
     clean = F.aggregate("spans", start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     keyed = docs.drop("sanitised", "spans", "base", "text_id").withColumn("text_id", F.xxhash64(text))
-    return keyed.join(found, ["doc_id", "text_id"]).withColumn("sanitised", clean).select(
+    return keyed.join(found, "text_id").withColumn("sanitised", clean).select(
         *[f"`{c}`" for c in docs.columns if c in keyed.columns], "sanitised")
 
 

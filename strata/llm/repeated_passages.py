@@ -20,7 +20,7 @@ comparison left out are added.
 
 Words are split at white space after lower-casing A-Z.  NULL, empty and short
 texts have no passages; repeated documents are passages from end to end.
-Repeats inside one document alone don't count.
+Repeats inside one document alone don't count.  Documents without an id take no part.
 """
 
 from __future__ import annotations
@@ -203,7 +203,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "doc_id",
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("doc_id IS NOT NULL")
     order = ["suffix", "doc_id", "at"]
     ordered = _suffixes(docs, length).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     found = _neighbour_matches(ordered, length).checkpoint()
