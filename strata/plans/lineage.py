@@ -135,6 +135,11 @@ def chained_views(spark: SparkSession, folder: str, threshold: int = 5, max_dept
         .join(models, "child", "left_semi").select("parent", "child", "distance", "path")
 
 
+def project_nodes(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
+    """The enabled nodes alone, from ``graph`` if it has been built."""
+    return graph.nodes if graph else enabled_nodes(raw_nodes(spark, folder))
+
+
 def _finding(df: DataFrame, rule: str, resource: str, related) -> DataFrame:
     rel = related if not isinstance(related, str) else F.col(related)
     return df.select(F.lit(rule).alias("rule"), F.col(resource).alias("resource_id"),
@@ -226,7 +231,7 @@ def _tests_by_model(nodes: DataFrame) -> DataFrame:
 
 
 def documentation_coverage(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
-    nodes = (graph or project_graph(spark, folder)).nodes
+    nodes = project_nodes(spark, folder, graph)
     models = nodes.filter(F.col("resource_type") == "model")
     aggs = [F.count("*").alias("n_models"), F.count_if(F.col("is_described")).alias("n_described")]
     per = models.groupBy("layer").agg(*aggs).unionByName(
@@ -237,13 +242,13 @@ def documentation_coverage(spark: SparkSession, folder: str, graph: Graph | None
 
 def undocumented_models(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
     """The models without a description, for their owners to write one."""
-    nodes = (graph or project_graph(spark, folder)).nodes
+    nodes = project_nodes(spark, folder, graph)
     return nodes.filter((F.col("resource_type") == "model") & ~F.col("is_described")).select(
         "resource_id", "resource_name", F.col("layer").alias("model_type"))
 
 
 def test_coverage(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
-    nodes = (graph or project_graph(spark, folder)).nodes
+    nodes = project_nodes(spark, folder, graph)
     models = nodes.filter(F.col("resource_type") == "model").select("resource_id", "layer")
     n_tests = _tests_by_model(nodes).groupBy(F.col("model_id").alias("resource_id")).agg(F.count("*").alias("_t"))
     per_model = models.join(n_tests, "resource_id", "left").withColumn("_t", F.coalesce("_t", F.lit(0)))
@@ -258,7 +263,7 @@ def test_coverage(spark: SparkSession, folder: str, graph: Graph | None = None)
 
 
 def missing_primary_key_tests(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
-    nodes = (graph or project_graph(spark, folder)).nodes
+    nodes = project_nodes(spark, folder, graph)
     tests = _tests_by_model(nodes)
     per_col = tests.groupBy("model_id", "column_name").agg(
         F.count_if(F.col("test_type") == "unique").alias("_u"),
@@ -275,7 +280,7 @@ def missing_primary_key_tests(spark: SparkSession, folder: str, graph: Graph | N
 
 
 def naming_violations(spark: SparkSession, folder: str, graph: Graph | None = None) -> DataFrame:
-    nodes = (graph or project_graph(spark, folder)).nodes.filter(
+    nodes = project_nodes(spark, folder, graph).filter(
         (F.col("resource_type") == "model") & F.col("folder_layer").isNotNull())
     allowed = F.create_map(*[x for layer, ps in LAYER_PREFIXES.items() for x in (F.lit(layer), F.lit(", ".join(ps)))])
     ok = None
