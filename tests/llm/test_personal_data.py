@@ -1,10 +1,13 @@
 """Personal data against Python's own regular expressions, and terms that reveal an address."""
 
 import hashlib
+import math
 import random
 import re
 
-from strata.llm.personal_data import document_personal_data, sanitise
+import pytest
+
+from strata.llm.personal_data import document_personal_data, revealing_terms, sanitise
 from tests.llm.conftest import table_folder
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -75,6 +78,32 @@ def test_terms_far_from_the_address_go(spark):
     assert clean[0] == clean[5] == f" 0 {filler}[email]" and clean[20] == rows[5][1]
 
 
+def test_a_text_may_hold_very_many_addresses(spark):
+    # Made up: more addresses than any list in a real text.
+    text = " ".join(f"a{i}@b.co" for i in range(100_000))
+    out = sanitise(spark.createDataFrame([(1, text), (2, "none")], "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id: r.sanitised for r in out} == {1: " ".join(["[email]"] * 100_000), 2: "none"}
+
+
+def test_disclosure_equals_a_count_over_all_pairs(spark):
+    # Made up: short texts with a few words and addresses, some of them copies.
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["anna", "bert", "carl", "dora", "emil", "frida"], k=3)
+                      + rng.choices(["a@b.co", "c@d.co", "e@f.co", ""], [1, 1, 1, 9], k=2)) for _ in range(150)]
+    rows = [(hash(t), t, sorted(set(re.findall(r"\S+@\S+", t)))) for t in texts]
+    frame = spark.createDataFrame(rows, "text_id LONG, text STRING, entities ARRAY<STRING>")
+    found = {r.term: r.disclosure for r in revealing_terms(frame, frame, 2, -9.0).collect()}
+    split = [(set(re.findall("[a-z]{3,}", t)), set(re.findall(r"\S+@\S+", t))) for t in set(texts)]
+    want, n = {}, len(split)
+    for entity in ("a@b.co", "c@d.co", "e@f.co"):
+        n_e = sum(entity in e for _, e in split)
+        for term in set().union(*[w for w, _ in split]):
+            n_t, n_et = sum(term in w for w, _ in split), sum(term in w and entity in e for w, e in split)
+            if n_et >= 2 and n_e >= 2:
+                want[term] = max(want.get(term, -9), math.log(n_et * n / n_e / n_t) / math.log(n / n_e))
+    assert found == pytest.approx(want) and len(want) >= 6
+
+
 def test_empty_table(spark, tmp_path):
     folder = table_folder(spark, tmp_path, documents=([], "doc_id LONG, text STRING"))
     assert document_personal_data(spark, folder).count() == 0
