@@ -14,7 +14,8 @@ over the batch.
 
 Words are runs of ASCII letters, digits and non-ASCII characters after
 lower-casing A-Z.  NULL and empty texts have no words and are clean; empty
-tables give empty results; repeated documents are judged one by one.  Columns
+tables give empty results; repeated documents are judged one by one.  Passages
+of items without an id count as hits, but name no item.  Columns
 of the input that are named like a result column are replaced by it.
 """
 
@@ -42,7 +43,7 @@ _RESULTS = T.StructType([
 
 
 def search_strings(items: DataFrame, window: int, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """Every distinct (``words``, ``n``, ``item``) that the search looks for; items without an id are left out."""
+    """Every distinct (``words``, ``n``, ``item``) that the search looks for; ``item`` is NULL for items without an id."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
             words, names = split_words(batch.column("text"), PUNCTUATION), batch.column("item").to_pylist()
@@ -50,11 +51,11 @@ def search_strings(items: DataFrame, window: int, item_id: str = "item_id", text
             for i, n in enumerate(words.counts.tolist()):
                 a, size = int(words.first[i]), min(n, window)
                 found.update((words.join(j, j + size), size, names[i]) for j in range(a, a + n - size + 1) if n)
-            yield pa.RecordBatch.from_pylist([dict(zip(("words", "n", "item"), x)) for x in sorted(found)],
+            yield pa.RecordBatch.from_pylist([dict(zip(("words", "n", "item"), x)) for x in found],
                                              pa.schema({"words": pa.binary(), "n": pa.int32(), "item": pa.string()}))
 
     return (items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
-            .filter("item IS NOT NULL").mapInArrow(cut, "words BINARY, n INT, item STRING").distinct())
+            .mapInArrow(cut, "words BINARY, n INT, item STRING").distinct())
 
 
 @dataclass

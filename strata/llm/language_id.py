@@ -141,9 +141,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str =
     room = F.greatest(F.length(text) - WINDOW, F.lit(0))
     pieces = F.array(*[F.substring(F.col(text), (room * i / max(1, per_text - 1)).cast("int") + 1, F.lit(WINDOW))
                        for i in range(per_text)])
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(doc_id, F.lit(seed)), doc_id)
+    place = F.xxhash64(doc_id, F.lit(seed))
+    # Each part of a frequent language is cut down by a task of its own, before one task ranks what is left.
+    first = lambda *keys: F.row_number().over(Window.partitionBy("lang", *keys).orderBy(place, doc_id))
     rows = (labelled.select(F.col(lang).alias("lang"), F.col(doc_id).alias(doc_id), pieces.alias("pieces"))
-            .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
+            .withColumn("_part", F.pmod(place, F.lit(64)))
+            .withColumn("_n", first("_part")).filter(F.col("_n") <= per_language)
+            .withColumn("_n", first()).filter(F.col("_n") <= per_language)
             .orderBy("lang", "_n").select("lang", F.explode(F.array_distinct("pieces")).alias("piece")).collect())
     if not rows:
         return None
@@ -200,7 +204,9 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents with letters, but without those that a network takes for random letters.
 
     It learns from three quarters of the labelled documents.  The others show
-    how high clean texts can score as noise; only texts well above that go.
+    how high clean texts score as noise, but for the highest hundredth or two, as
+    labelled texts may be garbled themselves; only texts well above that go.
+    A text that doesn't fill a window shows little, so its score counts in part.
     Without labelled documents, all texts with letters stay.
     A language that no labelled text is in can look like noise, too.
     """
@@ -209,6 +215,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     if network is None:
         return docs.filter(letters)
     found = predict_language(F.col("text"), network)
-    noise = F.when(found["lang"] == UNKNOWN, found["score"]).otherwise(0.0)
-    clean = docs.filter(held_out & F.col("lang").isNotNull() & letters).agg(F.max(noise)).first()[0] or 0.0
+    filled = F.least(F.octet_length("text") / WINDOW, F.lit(1.0))
+    noise = F.when(found["lang"] == UNKNOWN, found["score"] * filled).otherwise(0.0)
+    clean = (docs.filter(held_out & F.col("lang").isNotNull() & letters)
+             .agg(F.percentile_approx(noise, 0.98, 10_000)).first()[0] or 0.0)
     return docs.filter(letters & (noise <= (1 + clean) / 2))

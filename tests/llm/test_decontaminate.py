@@ -11,7 +11,7 @@ LONG = " ".join(f"w{i}" for i in range(30))
 ITEMS = [(1, LONG), (2, "Solo"), (3, None), (4, ""), (5, LONG), (None, "w1 w2"), (6, "été, NOËL dix"), (7, "a b a b a b a b a b a b")]
 DOCS = [(1, f"x {LONG} y"), (2, " ".join(LONG.split()[3:13])), (3, " ".join(LONG.split()[3:12])), (4, None), (5, ""),
         (6, "one SOLO. two"), (7, "L'été nOËL"), (8, "été;noËl dix"), (9, "a b " * 9), (10, "p " * 3000 + LONG + " q" * 900),
-        (11, f"x {LONG} y"), (12, "?!")]
+        (11, f"x {LONG} y"), (12, "?!"), (13, "only w1 w2")]
 
 
 def expected(docs, items, window=10):
@@ -19,14 +19,14 @@ def expected(docs, items, window=10):
     tests = {}
     for item, text in items:
         words = low(text)
-        for i in range(max(1, len(words) - window + 1) if words and item is not None else 0):
-            tests.setdefault(tuple(words[i:i + window]), set()).add(str(item))
+        for i in range(max(1, len(words) - window + 1) if words else 0):
+            tests.setdefault(tuple(words[i:i + window]), set()).update([] if item is None else [str(item)])
     out = {}
     for doc, text in docs:
         words, hit, found = low(text), set(), set()
         for i in range(len(words)):
             for n in range(1, window + 1):
-                if i + n <= len(words) and (names := tests.get(tuple(words[i:i + n]))):
+                if i + n <= len(words) and (names := tests.get(tuple(words[i:i + n]))) is not None:
                     hit.update(range(i, i + n))
                     found |= names
         out[doc] = (len(words), len(hit), len(found),

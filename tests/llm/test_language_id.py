@@ -1,6 +1,7 @@
 """The language network: held-out accuracy, odd texts, and gradients."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,16 @@ def test_random_letters_go(spark):
     assert len(noise) > 20 and kept == {*range(240), 903}
 
 
+def test_garbled_labelled_texts_do_not_keep_noise(spark):
+    # Made up: as above, and one held-out text with a label is noise itself.
+    rng, rows = random.Random(4), made_up_documents()
+    noise = ["".join(rng.sample(text, len(text))) for _, text, _ in rows[:60] if len(text) > 500]
+    held_out = next(i for i in range(5000, 5100) if zlib.crc32(str(i).encode()) % 4 == 2)
+    odd = [(held_out, noise[0], "xa"), *[(1000 + i, text, None) for i, text in enumerate(noise[1:])]]
+    kept = {r.doc_id for r in keep_known_languages(spark.createDataFrame(rows + odd, SCHEMA)).collect()}
+    assert len(noise) > 20 and kept - {held_out} == {*range(240), 903}
+
+
 def test_without_labels_or_rows(spark, tmp_path):
     rows = [(1, "some words", None), (2, None, None)]
     assert [r.doc_id for r in keep_known_languages(spark.createDataFrame(rows, SCHEMA)).collect()] == [1]
