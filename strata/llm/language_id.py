@@ -200,12 +200,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("_p.lang").alias("lang_pred"), F.col("_p.score").alias("score"))
 
 
-def keep_known_languages(docs: DataFrame) -> DataFrame:
+def keep_known_languages(docs: DataFrame, sure: float = 0.9) -> DataFrame:
     """The documents with letters, but without those that a network takes for random letters.
 
     It learns from three quarters of the labelled documents.  The others show
     how high clean texts score as noise, but for the highest hundredth or two, as
-    labelled texts may be garbled themselves; only texts well above that go.
+    labelled texts may be garbled themselves; only texts well above that, and at
+    least ``sure``, go.
     A text that doesn't fill a window shows little, so its score counts in part.
     Without labelled documents, all texts with letters stay.
     A language that no labelled text is in can look like noise, too.
@@ -219,4 +220,4 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     noise = F.when(found["lang"] == UNKNOWN, found["score"] * filled).otherwise(0.0)
     clean = (docs.filter(held_out & F.col("lang").isNotNull() & letters)
              .agg(F.percentile_approx(noise, 0.98, 10_000)).first()[0] or 0.0)
-    return docs.filter(letters & (noise <= (1 + clean) / 2))
+    return docs.filter(letters & (noise <= max(sure, (1 + clean) / 2)))
