@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by inner product, on a graph built with NN-descent.
 
 The graph links each vector to its ``degree`` nearest ones found so far.  It
-begins with the best of a few random blocks.  Then, again and again, all
+begins with the best of a few random blocks.  Then, again and again, the
 neighbours of a vector are compared with each other, as neighbours of
-neighbours are likely neighbours, until few links change.  A query begins at
+neighbours are likely neighbours, until few links change.  Two neighbours that
+were both linked before the last step have met already, so only pairs with a
+new link are compared, and vectors without one are left out of the step.  A query begins at
 its own place in the graph and follows the links of the nearest vectors found,
 as long as that brings up nearer ones.
 
@@ -77,12 +79,12 @@ def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return packed[:, :-8].astype(np.float32), scale, square
 
 
-def _distances(x: np.ndarray, scale: np.ndarray, square: np.ndarray) -> np.ndarray:
-    """Half the squared distances between all rows of each matrix, after they are filled up to the same length."""
+def _distances(x: np.ndarray, scale: np.ndarray, square: np.ndarray, first: int | None = None) -> np.ndarray:
+    """Half the squared distances of the ``first`` rows of each matrix from all, filled up to the same length."""
     fill = np.sqrt(np.maximum(0, 1 - square))
-    across = lambda values, join: join(values[..., :, None], values[..., None, :])
+    across = lambda values, join: join(values[..., :first, None], values[..., None, :])
     return (across(square, np.add) / 2 + across(fill, np.subtract) ** 2 / 2
-            - (x @ np.swapaxes(x, -1, -2)) * across(scale, np.multiply))
+            - (x[..., :first, :] @ np.swapaxes(x, -1, -2)) * across(scale, np.multiply))
 
 
 def _nearest(far: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,12 +130,26 @@ def _both_ways(graph: DataFrame, degree: int) -> DataFrame:
     return links.select("node", "id").union(links.select("id", "node")).distinct()
 
 
+def _with_new_links(graph: DataFrame, degree: int) -> DataFrame:
+    """(``of``, ``node``, ``old``): links in both directions of the nodes that have a ``fresh`` one."""
+    fresh = graph.select("node", F.explode("fresh").alias("id"))
+    fresh = fresh.union(fresh.select("id", "node")).distinct().withColumn("new", F.lit(True))
+    return (_both_ways(graph, degree).join(fresh, ["node", "id"], "left").groupBy("node")
+            .agg(F.collect_list(F.struct("id", F.col("new").isNull().alias("old"))).alias("near"))
+            .filter(F.exists("near", lambda x: ~x["old"]))
+            .select(F.col("node").alias("of"), F.inline("near")).withColumnRenamed("id", "node"))
+
+
 def _compare_neighbours(around: DataFrame, new_links: int) -> DataFrame:
-    """From rows of the vectors around one node, links between them that are better than their worst."""
+    """From rows of the vectors around one node, links between them that are better than their worst.
+
+    In ``near``, those with a new link come first; ``new`` is their number.
+    """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            whole = whole.take(pa.array(np.argsort(whole.column("new").to_numpy(), kind="stable")))
             for at in range(0, whole.num_rows, 256):
-                near = whole.column("near").slice(at, 256)
+                near, new = whole.column("near").slice(at, 256), whole.column("new").slice(at, 256).to_numpy()
                 flat, sizes = near.flatten(), np.diff(near.offsets.to_numpy())
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -144,39 +160,46 @@ def _compare_neighbours(around: DataFrame, new_links: int) -> DataFrame:
                 for part in _unpack(_matrix(flat.field("v"), "i1")):
                     vectors.append(np.zeros((*ids.shape, *part.shape[1:]), np.float32))
                     vectors[-1][row, place] = part
-                far = _distances(*vectors)
+                top = int(new.max())
+                far = _distances(*vectors, top)
                 real = np.zeros(ids.shape, bool)
                 real[row, place] = True
-                far[~(real[:, None, :] & real[:, :, None])] = np.inf
-                far[:, np.arange(ids.shape[1]), np.arange(ids.shape[1])] = np.inf
-                far = np.where(far < worst[:, :, None], far, np.inf)[row, place]
-                far, others = _nearest(far, ids[row], new_links)
-                keep = ~np.isinf(far)
-                some = keep.any(axis=1)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[row, place][some]), _as_links(np.where(keep, far, 0)[some], others[some], keep[some])],
-                    ["node", "links"])
-
-    return around.select("near").mapInArrow(compare, f"node LONG, links {LINKS}")
+                fresh = np.arange(ids.shape[1]) < new[:, None]
+                far[~(fresh[:, :top, None] & real[:, None, :])] = np.inf
+                far[:, np.arange(top), np.arange(top)] = np.inf
+                # New neighbours look at all others, and old ones at the new.
+                for dist, looks, others in ((far, fresh[:, :top], ids),
+                                            (np.swapaxes(far, 1, 2), real & ~fresh, ids[:, :top])):
+                    of, who = np.nonzero(looks)
+                    dist = dist[of, who]
+                    dist, others = _nearest(np.where(dist < worst[of, who, None], dist, np.inf), others[of], new_links)
+                    keep = ~np.isinf(dist)
+                    some = keep.any(axis=1)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(ids[of, who][some]),
+                        _as_links(np.where(keep, dist, 0)[some], others[some], keep[some])], ["node", "links"])
+
+    return around.select("near", "new").mapInArrow(compare, f"node LONG, links {LINKS}")
 
 
 def neighbour_graph(nodes: DataFrame, degree: int = 32, new_links: int = 6, settled: float = 0.05,
                     block: int = 1024, rounds: int = 4) -> DataFrame:
     """(``node``, ``links``) by NN-descent, until a step changes less than a ``settled`` share of all links."""
-    graph = _first_links(nodes, degree, block, rounds).checkpoint()
+    ids = lambda links: F.transform(links, lambda x: x["id"])
+    graph = _first_links(nodes, degree, block, rounds).withColumn("fresh", ids("links")).checkpoint()
     while True:
         worst = F.when(F.size("links") < degree, F.lit(float("inf")).cast("float")).otherwise(F.element_at("links", -1)["far"])
         members = nodes.join(graph.select("node", worst.alias("worst")), "node")
-        around = (_both_ways(graph, degree).select(F.col("node").alias("of"), F.col("id").alias("node"))
-                  .join(members, "node").groupBy("of")
-                  .agg(F.collect_list(F.struct(F.col("node").alias("id"), "worst", "v")).alias("near")))
+        around = (_with_new_links(graph, degree).join(members, "node").groupBy("of")
+                  .agg(F.sort_array(F.collect_list(F.struct("old", F.col("node").alias("id"), "worst", "v"))).alias("near"),
+                       F.count_if(~F.col("old")).alias("new")))
         found = _compare_neighbours(around, new_links)
         merged = (graph.select("node", "links", F.lit(True).alias("old"))
                   .union(found.select("node", "links", F.lit(False))).groupBy("node")
                   .agg(F.first(F.when(F.col("old"), F.col("links")), True).alias("before"),
                        _best(F.flatten(F.collect_list("links")), degree).alias("links")).checkpoint())
         new, total = merged.agg(F.sum(F.size(F.array_except("links", "before"))), F.sum(F.size("links"))).first()
-        graph = merged.select("node", "links")
+        graph = merged.select("node", "links", ids(F.array_except("links", "before")).alias("fresh"))
         if not total or new <= settled * total:
             return graph
 
