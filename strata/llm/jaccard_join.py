@@ -17,8 +17,8 @@ signature, and (a + b - k) / 2 of them are shared.
    documents have all they share from the first common one on, so both must
    have enough left there; passages that many documents share drop out here.
 4. Copies that were edited much are similar to some of their group only.  They are
-   compared with a few others at a time until hardly any join.  All pairs that are left
-   with a signature in common are then compared word for word.
+   compared with a few others at a time until hardly any join.  All pairs that are left with
+   a signature in common, and enough others after it, are then compared word for word.
 
 A document's words are split at white space after lower-casing A-Z; shorter
 texts than a shingle are one shingle, and NULL and empty ones have none and are
@@ -50,6 +50,8 @@ _VALUE = np.uint64((1 << 48) - 1)
 _FEW = 8
 #: Short texts have fewer shingles than two to the power after this one.
 _SHORT = 8
+#: Bytes of text at a time; their shingles and signatures take almost twenty times as much memory.
+_SLICE = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +116,7 @@ def signatures(values: np.ndarray, first: np.ndarray, rows: np.ndarray, band: np
 def _summaries(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Per document: size and two digests of its set, and the lowest signatures of each band."""
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", _SLICE):
             values, first = shingle_sets(batch.column("text"), shingle)
             sizes = np.diff(first)
             digests = []
@@ -143,7 +145,7 @@ def similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float)
     share = round(similarity * 100)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(in_slices(batches, "text_a"), "text_b"):
+        for batch in in_slices(in_slices(batches, "text_a", _SLICE), "text_b", _SLICE):
             (va, fa), (vb, fb) = (shingle_sets(batch.column(c), shingle) for c in ("text_a", "text_b"))
             row = lambda first: np.repeat(np.arange(batch.num_rows, dtype=np.uint64) << _BITS, np.diff(first))
             both = np.intersect1d(va | row(fa), vb | row(fb), assume_unique=True) >> _BITS
@@ -170,7 +172,7 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
                       ("count", "<i4")])
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", _SLICE):
             values, first = shingle_sets(batch.column("text"), shingle)
             sizes = np.diff(first)
             doc, label = (batch.column(c).to_numpy() for c in ("row", "label"))
@@ -187,13 +189,17 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
             of = np.repeat(np.arange(len(owners)), owners["count"])
             bucket = (found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             order = np.argsort(bucket.astype(np.uint16 if buckets < 1 << 16 else np.uint64), kind="stable")
+            filled, heads, high = [], [], []
             for t, rows in enumerate(np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))):
                 if len(rows):
                     own, count = np.unique(of[rows], return_counts=True)
                     head = owners[own]
                     head["count"] = count
-                    yield pa.RecordBatch.from_pydict({"bucket": pa.array([t], pa.int32()), "owners": [head.tobytes()],
-                                                      "signatures": [found[rows].view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()]})
+                    filled.append(t)
+                    heads.append(head.tobytes())
+                    high.append(found[rows].view(np.uint8).reshape(-1, 8)[:, 3:].tobytes())
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(filled, pa.int32()), "owners": pa.array(heads, pa.binary()),
+                                              "signatures": pa.array(high, pa.binary())})
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)))
@@ -273,6 +279,36 @@ def _join_to_some(entries: DataFrame, docs: DataFrame, shingle: int, similarity:
         entries = entries.join(mixed.select("signature"), "signature", "left_semi").checkpoint()
 
 
+def _meetings(entries: DataFrame, similarity: float) -> DataFrame:
+    """``entries`` next to those (``_b``) of larger texts, or as large ones, with the same signature.
+
+    Of two short texts, the larger one allows only partners up to a size that
+    what it has left can cover.  So it meets other texts by signature and class of size.  In a
+    large group of copies nearly all pairs fail this test, and they are never joined.
+    """
+    share, short = round(similarity * 100), F.col("band") == 2 * _SHORT
+    size_class = lambda size: F.when(short, F.floor(16 * F.log2(size))).otherwise(0)
+    smaller = (entries.filter(~short | (F.col("left") * (100 + share) >= 2 * share * F.col("size")))
+               .withColumn("class", size_class(F.col("size"))))
+    covered = F.least("size", F.floor(F.col("left") * (100 + share) / share) - F.col("size"))
+    classes = F.sequence(size_class(F.ceil(F.col("size") * share / 100)), size_class(covered))
+    larger = entries.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("doc", "label", "size", "filled", "left")],
+                            F.explode(classes).alias("class"))
+    return smaller.join(larger, ["signature", "class"])
+
+
+def _pairs_with_enough_left(entries: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of different labels that have enough signatures left from a common one on."""
+    share = round(similarity * 100)
+    left, both = F.least("left", "left_b"), F.col("size") + F.col("size_b")
+    enough = F.when(F.col("band") == 2 * _SHORT, left * (100 + share) >= both * share).otherwise(
+        F.greatest("filled", "filled_b") - left <= _spoiled(F.floor(both * (100 - share) / (100 + share)), share))
+    return (_meetings(entries, similarity)
+            .filter("label <> label_b AND (size < size_b OR size = size_b AND doc < doc_b)")
+            .filter(_sizes_allow("size", "size_b", similarity) & enough)
+            .select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct())
+
+
 def _members(docs: DataFrame, similarity: float, shingle: int) -> DataFrame:
     """(``row``, ``doc_id``, ``n_shingles``, ``group``) of ``docs`` with ``row``, ``doc_id`` and ``text``."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -292,14 +328,7 @@ def _members(docs: DataFrame, similarity: float, shingle: int) -> DataFrame:
               .select(F.col("id").alias("row"), F.coalesce("component", "id").alias("label")).checkpoint())
     entries = _shared_signatures(docs.join(_small(labels), "row"), shingle, similarity)
     more, kept = _join_to_some(_enough_left(entries, similarity).checkpoint(), docs, shingle, similarity)
-    share = round(similarity * 100)
-    other = kept.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("doc", "label", "size", "filled", "left")])
-    left, both = F.least("left", "left_b"), F.col("size") + F.col("size_b")
-    enough = F.when(F.col("band") == 2 * _SHORT, left * (100 + share) >= both * share).otherwise(
-        F.greatest("filled", "filled_b") - left <= _spoiled(F.floor(both * (100 - share) / (100 + share)), share))
-    second = (kept.join(other, "signature").filter("doc < doc_b AND label <> label_b")
-              .filter(_sizes_allow("size", "size_b", similarity) & enough)
-              .select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct())
+    second = _pairs_with_enough_left(kept, similarity)
     links = links.union(more).union(similar(second, docs, shingle, similarity))
 
     groups = components(links).withColumnRenamed("component", "_c")

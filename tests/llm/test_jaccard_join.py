@@ -4,7 +4,7 @@ import random
 import re
 
 from strata.llm.components import components
-from strata.llm.jaccard_join import keep_first_copies, near_duplicates
+from strata.llm.jaccard_join import _meetings, _pairs_with_enough_left, keep_first_copies, near_duplicates
 
 
 def expected(rows):
@@ -57,6 +57,27 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in want.items() if d == c}
 
 
+def short_text_entries(spark, rows):
+    return spark.createDataFrame([(s, d, d, size, 16, size, left) for s, d, size, left in rows],
+                                 "signature LONG, doc LONG, label LONG, size LONG, band LONG, filled LONG, left LONG")
+
+
+def test_short_texts_meet_if_enough_is_left(spark):
+    rng = random.Random(3)
+    sizes = [rng.choice([1, 2, 5, 9, rng.randrange(10, 60), rng.randrange(60, 512)]) for _ in range(400)]
+    rows = [(rng.randrange(3), d, size, rng.randrange(-(-size * 4 // 5), size + 1)) for d, size in enumerate(sizes)]
+    want = {frozenset((a, b)) for s, a, size, left in rows for t, b, size_b, left_b in rows
+            if a < b and s == t and min(size, size_b) * 100 >= max(size, size_b) * 80
+            and min(left, left_b) * 180 >= (size + size_b) * 80}
+    found = _pairs_with_enough_left(short_text_entries(spark, rows), 0.8).collect()
+    assert len(want) > 100 and len(found) == len(want) and {frozenset(r) for r in found} == want
+
+
+def test_a_large_group_without_enough_left_is_not_joined_in_pairs(spark):
+    rows = [(1, d, 140 + d % 10, (140 + d % 10) * (82 if d % 50 else 90) // 100 + 1) for d in range(1000)]
+    assert _meetings(short_text_entries(spark, rows), 0.8).count() < 1000
+
+
 def test_repeated_and_missing_ids(spark):
     rng = random.Random(5)
     text = lambda: " ".join(f"w{rng.randrange(3000)}" for _ in range(200))
