@@ -161,6 +161,16 @@ def similar(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float)
             .mapInArrow(compare, "a LONG, b LONG"))
 
 
+def _by_place(rows: np.ndarray) -> bytes:
+    """The first bytes of all ``rows``, then the second ones and so on, which compresses well."""
+    return rows.view(np.uint8).reshape(len(rows), rows.dtype.itemsize).T.tobytes()
+
+
+def _from_places(data: bytes, dtype: np.dtype) -> np.ndarray:
+    """The rows that ``_by_place`` packed."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T).view(dtype)[:, 0]
+
+
 def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Every signature that documents of different ``label`` share, once for each such document.
 
@@ -183,6 +193,9 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
                 for name, value in (("doc", doc[rows]), ("label", label[rows]), ("size", sizes[rows]), ("band", band),
                                     ("filled", count), ("count", count)):
                     head[name] = value
+                # Mostly zero, and so hardly anything after compression.
+                head["label"] ^= head["doc"]
+                head["filled"] ^= head["size"]
                 owners.append(head)
                 found.append(own)
             owners, found = np.concatenate(owners), np.concatenate(found)
@@ -196,7 +209,7 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
                     head = owners[own]
                     head["count"] = count
                     filled.append(t)
-                    heads.append(head.tobytes())
+                    heads.append(_by_place(head))
                     high.append(found[rows].view(np.uint8).reshape(-1, 8)[:, 3:].tobytes())
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(filled, pa.int32()), "owners": pa.array(heads, pa.binary()),
                                               "signatures": pa.array(high, pa.binary())})
@@ -205,7 +218,9 @@ def _shared_signatures(docs: DataFrame, shingle: int, similarity: float) -> Data
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)))
         for _, parts in groupby(rows, itemgetter(0)):
             _, owners, five = zip(*parts)
-            owners = np.concatenate([np.frombuffer(o, owner) for o in owners])
+            owners = np.concatenate([_from_places(o, owner) for o in owners])
+            owners["label"] ^= owners["doc"]
+            owners["filled"] ^= owners["size"]
             five = np.frombuffer(b"".join(five), np.uint8).reshape(-1, 5)
             found = np.pad(five, ((0, 0), (3, 0))).view(np.uint64)[:, 0]
             of = np.repeat(np.arange(len(owners)), owners["count"])

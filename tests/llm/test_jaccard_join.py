@@ -2,9 +2,13 @@
 
 import random
 import re
+import zlib
+
+import numpy as np
 
 from strata.llm.components import components
-from strata.llm.jaccard_join import _meetings, _pairs_with_enough_left, keep_first_copies, near_duplicates
+from strata.llm.jaccard_join import (_by_place, _from_places, _meetings, _pairs_with_enough_left, keep_first_copies,
+                                     near_duplicates)
 
 
 def expected(rows):
@@ -78,6 +82,15 @@ def test_a_large_group_without_enough_left_is_not_joined_in_pairs(spark):
     assert _meetings(short_text_entries(spark, rows), 0.8).count() < 1000
 
 
+def test_packed_rows_return_and_compress_well():
+    rows = np.zeros(500, [("doc", "<i8"), ("label", "<i8"), ("size", "<i4")])
+    rows["doc"], rows["size"] = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 500), np.arange(500) % 300
+    packed = _by_place(rows)
+    assert (_from_places(packed, rows.dtype) == rows).all()
+    assert len(zlib.compress(packed)) < 0.9 * len(zlib.compress(rows.tobytes()))
+    assert len(_from_places(_by_place(rows[:0]), rows.dtype)) == 0
+
+
 def test_repeated_and_missing_ids(spark):
     rng = random.Random(5)
     text = lambda: " ".join(f"w{rng.randrange(3000)}" for _ in range(200))
